@@ -1 +1,23 @@
-"""Plans of taxolink."""
+"""End-to-end jobs over a folder of tables, one function per job.
+
+Each job ``name`` that DuckDB SQL can state has that SQL in ``sql/<name>.sql``
+beside this package, written over views named like the tables.  The SQL is
+the executable statement of what the job returns, used to check the Spark
+plans.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL that states what job ``name`` returns."""
+    return (_SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
