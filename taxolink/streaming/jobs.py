@@ -92,7 +92,7 @@ def stream_filter_counts(
     """Arriving and accepted records per snapshot and UTC revision day."""
     stream = _source(spark, source, schema, files_per_batch)
     _run_batches(stream, lambda b, i: update_filter_counts(spark, b, i, out), checkpoint)
-    return V.read(spark, out)
+    return V.read_latest(spark, out)
 
 
 # ---------------------------------------------------------------- matrix product
@@ -133,7 +133,7 @@ def update_product(spark: SparkSession, batch: DataFrame, batch_id: int, out: st
     else:
         kept = prev_product.join(rows, ["problem_id", "i"], "left_anti").join(cols, ["problem_id", "j"], "left_anti")
         product = kept.unionByName(fresh)
-    V.write(product, f"{out}/product", batch_id)
+    V.write(product.select("problem_id", "i", "j", "v"), f"{out}/product", batch_id)
 
 
 def stream_matrix_multiply(
@@ -151,7 +151,7 @@ def stream_matrix_multiply(
     schema = StructType([StructField("problem_id", LongType()), StructField("line", StringType())])
     stream = _source(spark, source, schema, files_per_batch)
     _run_batches(stream, lambda b, i: update_product(spark, b, i, out, problems), checkpoint)
-    return V.read(spark, f"{out}/product"), spark.read.parquet(f"{out}/quarantine")
+    return V.read_latest(spark, f"{out}/product"), spark.read.parquet(f"{out}/quarantine")
 
 
 # ---------------------------------------------------------------- dump scan

@@ -39,11 +39,16 @@ def latest(spark: SparkSession, path: str, before: int | None = None) -> int | N
     return vs[-1] if vs else None
 
 
-def read(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
-    v = latest(spark, path) if version is None else version
-    if v is None:
+def read(spark: SparkSession, path: str, version: int | None) -> DataFrame | None:
+    """Version ``version`` of the table, or None when ``version`` is None."""
+    if version is None:
         return None
-    return spark.read.parquet(f"{path}/v={v}")
+    return spark.read.parquet(f"{path}/v={version}")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version, or None when nothing is stored yet."""
+    return read(spark, path, latest(spark, path))
 
 
 def write(df: DataFrame, path: str, version: int) -> None:
