@@ -12,30 +12,32 @@ sum to one and the base term does not depend on the graph size.
 Plan per round
 --------------
 The weighted edge table ``(src, dst, w)`` is loop-invariant.  It is pruned
-once to targets in P, hash partitioned by source, sorted and checkpointed.
-The scores are kept hash partitioned by page id with the same partition
-count, so the join of edges with scores needs no exchange on either side.
+once to targets in P and saved as a reliable checkpoint, then hash
+partitioned by source, sorted and cached; the page table is laid out the
+same way by id.  A cached plan keeps its partitioning under adaptive
+execution, so the join of edges with the scores moves no edge rows: only
+the scores (one row per page) are exchanged when they come from a
+checkpoint, and within a chain of rounds they arrive partitioned by id.
 Contributions are summed per target with a map-side partial aggregate, which
-absorbs heavily linked targets, and the one exchange of the round carries
-those partial sums.  The sums are joined to the (equally partitioned) page
-table, which adds the base term once per page and drops targets outside P.
+absorbs heavily linked targets, and that exchange of partial sums is the one
+shuffle of a round.  The sums are joined to the page table, which adds the
+base term once per page and drops targets outside P.
 
 Lineage is cut every ``checkpoint_every`` rounds with a reliable checkpoint in
 the session's checkpoint folder, so a lost executor costs at most that many
 rounds of recomputation and the plan stays small.  With ``state_dir`` every
-round is also written out, partitioned by round, and a later call with the
-same folder resumes from the last finished round.
+round is also written out as ``round=t`` and a later call with the same
+folder resumes from the last finished round.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxolink.session import checkpoint_dir, shuffle_partitions
+from taxolink.session import checkpoint_dir, numbered_folders, shuffle_partitions
 
 DAMPING = 0.85
 BASE = 7.5e-7
@@ -95,17 +97,6 @@ def _partitioned(df: DataFrame, n: int, keys: list[str]) -> DataFrame:
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
-def partition_count(spark, n_edges: int, edges_per_partition: int) -> int:
-    """Partitions for the iteration: enough to keep each near ``edges_per_partition``.
-
-    Bounded above by the session's shuffle partition count, so a small graph
-    runs its many rounds with few tasks per stage and a large one spreads
-    over the whole cluster.
-    """
-    wanted = -(-max(n_edges, 1) // edges_per_partition)
-    return max(1, min(shuffle_partitions(spark), wanted))
-
-
 @dataclass
 class Layout:
     """Loop-invariant tables of an iteration, co-partitioned on the page id.
@@ -129,15 +120,18 @@ def prepare(
     pages: DataFrame,
     edges: DataFrame,
     by: tuple[str, ...] = (),
-    edges_per_partition: int = 2_000_000,
+    carry: tuple[str, ...] = (),
 ) -> Layout:
-    """Prune edges to targets in P, checkpoint both tables and lay them out by id."""
+    """Prune edges to targets in P, checkpoint both tables and lay them out by id.
+
+    Columns named in ``carry`` are kept on both tables.
+    """
     spark = pages.sparkSession
     checkpoint_dir(spark)
     keys = [*by, "id"]
-    page_ids = pages.select(*keys).checkpoint()
+    page_ids = pages.select(*keys, *carry).checkpoint()
     targets = page_ids.select(*by, F.col("id").alias("dst"))
-    kept = edges.select(*by, "src", "dst", "w").join(targets, [*by, "dst"], "left_semi").checkpoint()
+    kept = edges.select(*by, "src", "dst", "w", *carry).join(targets, [*by, "dst"], "left_semi").checkpoint()
     n = shuffle_partitions(spark)
     laid_pages = _partitioned(page_ids, n, keys).cache()
     laid_edges = _partitioned(kept, n, [*by, "src"]).cache()
@@ -145,19 +139,23 @@ def prepare(
 
 
 def _max_round(spark, state_dir: str) -> int | None:
-    try:
-        row = spark.read.parquet(state_dir).agg(F.max("round").alias("m")).collect()[0]
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    return row["m"]
+    done = numbered_folders(spark, state_dir, "round")
+    return done[-1] if done else None
 
 
 def _write_round(ranks: DataFrame, state_dir: str, t: int, by: tuple[str, ...]) -> None:
+    """Store round ``t`` as its own partition folder, replacing only that round."""
+    ranks.select(*by, "id", "rank").write.mode("overwrite").parquet(f"{state_dir}/round={t}")
+
+
+def _write_rounds(rounds: list[tuple[int, DataFrame]], state_dir: str, by: tuple[str, ...]) -> None:
+    """Store several rounds in one job, replacing only those rounds' folders."""
+    parts = [r.select(*by, "id", "rank", F.lit(t).cast("int").alias("round")) for t, r in rounds]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
     (
-        ranks.select(*by, "id", "rank", F.lit(t).cast("int").alias("round"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("round")
         .parquet(state_dir)
@@ -166,7 +164,7 @@ def _write_round(ranks: DataFrame, state_dir: str, t: int, by: tuple[str, ...])
 
 def read_round(spark, state_dir: str, t: int, by: tuple[str, ...] = ()) -> DataFrame:
     """Scores stored for round ``t`` under ``state_dir``."""
-    return spark.read.parquet(state_dir).where(F.col("round") == t).select(*by, "id", "rank")
+    return spark.read.parquet(f"{state_dir}/round={t}").select(*by, "id", "rank")
 
 
 def iterate(
@@ -180,6 +178,7 @@ def iterate(
     state_dir: str | None = None,
     keep_round_zero: bool = False,
     layout: Layout | None = None,
+    store_every: int = 1,
 ) -> DataFrame:
     """Run ``iterations`` rounds from the scores in ``nodes``.
 
@@ -187,7 +186,9 @@ def iterate(
     ``edges`` is (*by, src, dst, w).  Returns (*by, id, rank) for the pages,
     as a checkpointed table.  With ``state_dir``, round t is stored under
     ``round=t`` and a run finds and continues from the greatest stored
-    round, so rounds are never stored twice.  Any failed round raises.
+    round, so rounds are never stored twice.  ``store_every`` > 1 stores
+    that many rounds per write, trading restart granularity for fewer jobs.
+    Any failed round raises.
     """
     spark = nodes.sparkSession
     by = tuple(by)
@@ -204,20 +205,68 @@ def iterate(
         elif keep_round_zero:
             _write_round(ranks, state_dir, 0, by)
     ranks = _partitioned(ranks, lay.n, keys).checkpoint()
+    pending: list[tuple[int, DataFrame]] = []
     for t in range(start + 1, iterations + 1):
         ranks = step(lay.pages, lay.edges, ranks, damping, base, by)
-        if state_dir is not None:
-            _write_round(ranks, state_dir, t, by)
-            ranks = read_round(spark, state_dir, t, by)
-        elif t % checkpoint_every == 0 or t == iterations:
-            ranks = ranks.checkpoint()
-    if state_dir is not None:
+        if state_dir is None:
+            if t % checkpoint_every == 0 or t == iterations:
+                ranks = ranks.checkpoint()
+            continue
+        # Every stored round is a checkpoint first, so storing reads files.
         ranks = ranks.checkpoint()
+        pending.append((t, ranks))
+        if len(pending) >= store_every or t == iterations:
+            if len(pending) == 1:
+                _write_round(ranks, state_dir, t, by)
+            else:
+                _write_rounds(pending, state_dir, by)
+            pending = []
     if own_layout:
         lay.release()
     return ranks
 
 
+def iterate_staggered(
+    nodes: DataFrame,
+    edges: DataFrame,
+    by: tuple[str, ...],
+    damping: float = DAMPING,
+    base: float = BASE,
+    checkpoint_every: int = 10,
+) -> DataFrame:
+    """Run each ``by`` group for its own number of rounds in one loop.
+
+    ``nodes`` is (*by, id, rank, todo) with ``todo`` constant within a group.
+    With T the greatest ``todo``, a group joins the loop at round
+    T - todo + 1, entering with its starting scores, so all groups finish
+    together and the loop runs T rounds rather than the sum of the counts.
+    Returns (*by, id, rank, todo).
+    """
+    by = tuple(by)
+    keys = [*by, "id"]
+    total = nodes.agg(F.max("todo").alias("t")).collect()[0]["t"] or 0
+    init = nodes.select(*keys, "rank", (F.lit(total) - F.col("todo")).alias("_start")).checkpoint()
+    groups = init.select(*by, "_start").distinct()
+    # The distinct start rounds: at most one per possible round count.
+    starts = sorted({r["_start"] for r in groups.select("_start").distinct().collect()})
+    lay = prepare(init, edges.join(groups, list(by)), by, carry=("_start",))
+    ranks = None
+    for t in range(1, total + 1):
+        if (t - 1) in starts:
+            joining = init.where(F.col("_start") == t - 1).select(*keys, "rank")
+            ranks = joining if ranks is None else ranks.unionByName(joining)
+        active = F.col("_start") < t
+        ranks = step(lay.pages.where(active), lay.edges.where(active), ranks, damping, base, by)
+        if t % checkpoint_every == 0 or t == total:
+            ranks = ranks.checkpoint()
+    finished = init.where(F.col("_start") == total).select(*keys, "rank")
+    out = finished if ranks is None else ranks.unionByName(finished)
+    todo = (F.lit(total) - F.col("_start")).cast("int").alias("todo")
+    result = out.join(groups, list(by)).select(*keys, "rank", todo).checkpoint()
+    lay.release()
+    return result
+
+
 def iterate_to_fixed_point(
     nodes: DataFrame,
     edges: DataFrame,

@@ -69,28 +69,18 @@ def pagerank_step(spark: SparkSession, folder: str) -> DataFrame:
 def pagerank_resume(spark: SparkSession, folder: str, rounds: int = PR.ROUNDS, out: str | None = None) -> DataFrame:
     """Each run restarted from its latest saved round and continued to ``rounds``.
 
-    Runs needing the same number of further rounds are iterated together,
-    keyed by run; a run already at or past ``rounds`` runs zero rounds.  The
+    All runs iterate in one loop keyed by run, each joining at the round
+    from which its remaining rounds start; a run already at or past
+    ``rounds`` runs zero rounds.  The
     final state of every run is written as rank-state text, one folder per run.
     """
     out = out or work_dir(spark, "pagerank_resume")
     latest = _latest_round(RS.parse_rank_state(_lines(spark, folder)))
     pages = RS.dedupe_pages(latest, ["run_id", "round"]).checkpoint()
-    remaining = pages.select("run_id", F.greatest(F.lit(rounds) - F.col("round"), F.lit(0)).alias("todo")).distinct()
-    # One (todo) value per run: a handful of groups, read to drive the loop.
-    groups = sorted({r["todo"] for r in remaining.collect()})
-    results = []
-    for todo in groups:
-        runs = remaining.where(F.col("todo") == todo).select("run_id")
-        part = pages.join(runs, "run_id", "left_semi")
-        g = _state_graph(part, ["run_id"])
-        final = PR.iterate(part.select("run_id", "id", "rank"), g.weighted_edges(), todo, by=("run_id",))
-        results.append(final.withColumn("rounds_run", F.lit(todo).cast("int")))
-    if not results:
-        return pages.select("run_id", "id", "rank", F.lit(0).alias("rounds_run")).limit(0)
-    out_df = results[0]
-    for r in results[1:]:
-        out_df = out_df.unionByName(r)
+    todo = F.greatest(F.lit(rounds) - F.col("round"), F.lit(0)).cast("int")
+    g = _state_graph(pages, ["run_id"])
+    nodes = pages.select("run_id", "id", "rank", todo.alias("todo"))
+    out_df = PR.iterate_staggered(nodes, g.weighted_edges(), by=("run_id",)).withColumnRenamed("todo", "rounds_run")
     out_df = out_df.checkpoint()
     state = out_df.join(pages.select("run_id", "id", "links"), ["run_id", "id"])
     good, bad = RS.split_encodable(state)

@@ -38,11 +38,23 @@ def link_graph(spark: SparkSession, folder: str, by: tuple[str, ...] = (), **opt
     return G.build_link_graph(records(spark, folder), by=by, **options)
 
 
-def scores(graph: G.LinkGraph, rounds: int = ROUNDS, state_dir: str | None = None, keep_round_zero: bool = False) -> DataFrame:
+def scores(
+    graph: G.LinkGraph,
+    rounds: int = ROUNDS,
+    state_dir: str | None = None,
+    keep_round_zero: bool = False,
+    store_every: int = 1,
+) -> DataFrame:
     """(*by, id, rank) after ``rounds`` rounds from the initial ranks."""
     nodes = graph.initial_ranks().select(*graph.by, "id", "rank")
     return PR.iterate(
-        nodes, graph.weighted_edges(), rounds, by=graph.by, state_dir=state_dir, keep_round_zero=keep_round_zero
+        nodes,
+        graph.weighted_edges(),
+        rounds,
+        by=graph.by,
+        state_dir=state_dir,
+        keep_round_zero=keep_round_zero,
+        store_every=store_every,
     )
 
 
@@ -50,6 +62,20 @@ def _by_rank():
     return [F.col("rank").desc(), F.col("id").asc()]
 
 
+def rank_pages(page_records: DataFrame, hidden=None, limit: int | None = None, rounds: int = ROUNDS) -> DataFrame:
+    """The popularity job on any DataFrame of page records (rec_id, dump_id, raw).
+
+    Builds the graph, runs ``rounds`` rounds, hides ``hidden`` titles (a list
+    or a one-column DataFrame; the fixed blocklist by default) after scoring
+    and returns (pos, id, rank), only the first ``limit`` rows when given.
+    """
+    final = scores(G.build_link_graph(page_records), rounds)
+    shown = RK.exclude_ids(final, RK.default_hidden_titles() if hidden is None else hidden)
+    if limit is not None:
+        return RK.top_k(shown, limit, _by_rank())
+    return RK.with_positions(shown, _by_rank()).select("pos", "id", "rank")
+
+
 # ---------------------------------------------------------------- record filters
 
 
@@ -215,13 +241,14 @@ def graph_snapshot_upsert(spark: SparkSession, folder: str, out: str | None = No
     """
     out = out or work_dir(spark, "graph_snapshot_upsert")
     recs = records(spark, folder)
-    newest = recs.agg(F.max("dump_id").alias("d"))
-    older = recs.join(newest, F.col("dump_id") < F.col("d"), "left_semi")
-    latest = recs.join(newest, F.col("dump_id") == F.col("d"), "left_semi")
+    # One scalar, the newest snapshot id; the filters below then reach the scan.
+    newest = recs.agg(F.max("dump_id").alias("d")).collect()[0]["d"]
+    older = recs.where(F.col("dump_id") < F.lit(newest))
+    latest = recs.where(F.col("dump_id") == F.lit(newest))
 
     def snapshot_graph(df: DataFrame) -> DataFrame:
         g = G.build_link_graph(df)
-        stamp = df.groupBy(F.trim(T.last_title("raw")).alias("id")).agg(F.max("dump_id").alias("dump_id"))
+        stamp = df.groupBy(T.trim_spaces(T.last_title("raw")).alias("id")).agg(F.max("dump_id").alias("dump_id"))
         return _graph_rows(g).join(stamp, "id", "left")
 
     stored_path, merged_path = f"{out}/stored", f"{out}/merged"
@@ -251,7 +278,7 @@ def pagerank_rounds(spark: SparkSession, folder: str, out: str | None = None) ->
 def pagerank_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every round's score of every page, stored partitioned by round."""
     out = out or work_dir(spark, "pagerank_history")
-    scores(link_graph(spark, folder), state_dir=out)
+    scores(link_graph(spark, folder), state_dir=out, store_every=10)
     return spark.read.parquet(out).where(F.col("round") >= 1).select(F.col("round").cast("int"), "id", "rank")
 
 
@@ -368,7 +395,7 @@ def score_mass_by_round(spark: SparkSession, folder: str, out: str | None = None
     pages without links.  Computed in one pass over the stored rounds."""
     out = out or work_dir(spark, "score_mass_by_round")
     g = link_graph(spark, folder)
-    scores(g, state_dir=out, keep_round_zero=True)
+    scores(g, state_dir=out, keep_round_zero=True, store_every=10)
     history = spark.read.parquet(out).select(F.col("round").cast("int").alias("round"), "id", "rank")
     pages = g.pages.select(F.col("id").alias("dst"), F.lit(True).alias("_is_page"))
     leak = (

@@ -35,3 +35,25 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used for explicit partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers N of the complete sub-folders ``<name>=N`` of ``path``, ascending.
+
+    A folder is complete when a committed write left data files in it and no
+    ``_temporary`` folder of a write still in progress.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    prefix = name + "="
+    found = []
+    for status in fs.listStatus(root):
+        child = status.getPath()
+        if not child.getName().startswith(prefix) or fs.exists(child.suffix("/_temporary")):
+            continue
+        if any(f.getPath().getName().startswith("part-") for f in fs.listStatus(child)):
+            found.append(int(child.getName()[len(prefix):]))
+    return sorted(found)

@@ -13,24 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from taxolink.session import numbered_folders
 
 
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions stored under ``path``, ascending."""
-    fs, root = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+    return numbered_folders(spark, path, "v")
 
 
 def latest(spark: SparkSession, path: str, before: int | None = None) -> int | None:
