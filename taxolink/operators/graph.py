@@ -6,7 +6,7 @@ The graph is kept as two aggregates rather than as adjacency lists:
 * ``link_counts``: one row per distinct (title, target) pair with the number
   of times the target occurs in the title's links.
 
-Both are plain ``groupBy`` counts, so Spark combines them map-side before
+Both come from one ``groupBy`` count, which Spark combines map-side before
 the shuffle.  A title carried by a large share of the records (re-delivered
 copies, several snapshots) therefore shuffles one partial count per task
 instead of all its records, and no job ever collects a title's raw link
@@ -51,18 +51,37 @@ class LinkGraph:
     pages: DataFrame  # (*by, id, n_records)
     link_counts: DataFrame  # (*by, src, dst, c)
     by: tuple[str, ...] = ()
+    counts: DataFrame | None = None  # both in one table, when built from records
 
     @classmethod
-    def from_links(cls, links: DataFrame, by: tuple[str, ...] = (), initial: float = INITIAL_RANK) -> "LinkGraph":
-        """Build from rows of (``*by``, title, links)."""
+    def from_links(cls, links: DataFrame, by: tuple[str, ...] = ()) -> "LinkGraph":
+        """Build from rows of (``*by``, title, links).
+
+        One aggregate counts both: each record contributes a row with a null
+        target (its record count) and a row per link.  The parsed records
+        are therefore read once, and both tables share one exchange.
+        """
         by = tuple(by)
-        pages = links.groupBy(*by, F.col("title").alias("id")).agg(F.count(F.lit(1)).alias("n_records"))
-        link_counts = (
-            links.select(*by, F.col("title").alias("src"), F.explode("links").alias("dst"))
+        marked = F.concat(F.array(F.lit(None).cast("string")), F.col("links"))
+        counts = (
+            links.select(*by, F.col("title").alias("src"), F.explode(marked).alias("dst"))
             .groupBy(*by, "src", "dst")
             .agg(F.count(F.lit(1)).alias("c"))
         )
-        return cls(pages, link_counts, by)
+        return cls.from_counts(counts, by)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, by: tuple[str, ...] = ()) -> "LinkGraph":
+        """Split a combined (``*by``, src, dst, c) count table; null dst rows count records."""
+        pages = counts.where(F.col("dst").isNull()).select(*by, F.col("src").alias("id"), F.col("c").alias("n_records"))
+        link_counts = counts.where(F.col("dst").isNotNull())
+        return cls(pages, link_counts, tuple(by), counts)
+
+    def checkpoint(self) -> "LinkGraph":
+        """The same graph read back from a reliable checkpoint of its counts."""
+        if self.counts is None:
+            return LinkGraph(self.pages.checkpoint(), self.link_counts.checkpoint(), self.by)
+        return LinkGraph.from_counts(self.counts.checkpoint(), self.by)
 
     def _keys(self, *names: str) -> list[str]:
         return [*self.by, *names]

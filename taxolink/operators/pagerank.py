@@ -37,7 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxolink.session import checkpoint_dir, numbered_folders, shuffle_partitions
+from taxolink.session import checkpoint_dir, fixed_layout_execution, numbered_folders, shuffle_partitions
 
 DAMPING = 0.85
 BASE = 7.5e-7
@@ -46,12 +46,11 @@ ROUNDS = 50
 
 def contributions(edges: DataFrame, ranks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """(*by, id, s): per target, the sum of rank(src) * w over its incoming edges."""
-    r = ranks.select(*by, F.col("id").alias("src"), "rank")
+    r = ranks.withColumnRenamed("id", "src")
     return (
         edges.join(r, [*by, "src"])
-        .select(*by, F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("x"))
-        .groupBy(*by, "id")
-        .agg(F.sum("x").alias("s"))
+        .groupBy(*by, F.col("dst").alias("id"))
+        .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
     )
 
 
@@ -63,11 +62,19 @@ def step(
     base: float = BASE,
     by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One round for the pages of ``pages``: (*by, id, rank)."""
-    s = contributions(edges, ranks, by)
+    """One round for the pages of ``pages``: (*by, id, rank).
+
+    ``ranks`` is (*by, id, rank).  Written with few DataFrame calls, as the
+    driver builds one round per call and each call analyses the plan.
+    """
     keys = [*by, "id"]
-    return pages.select(*keys).join(s, keys, "left").select(
-        *keys, (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
+    s = (
+        edges.join(ranks.withColumnRenamed("id", "src"), [*by, "src"])
+        .groupBy(*by, F.col("dst").alias("id"))
+        .agg((F.lit(damping) * F.sum(F.col("rank") * F.col("w"))).alias("s"))
+    )
+    return pages.join(s, keys, "left").select(
+        *keys, (F.lit(base) + F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")
     )
 
 
@@ -167,7 +174,7 @@ def read_round(spark, state_dir: str, t: int, by: tuple[str, ...] = ()) -> DataF
     return spark.read.parquet(f"{state_dir}/round={t}").select(*by, "id", "rank")
 
 
-def iterate(
+def _iterate(
     nodes: DataFrame,
     edges: DataFrame,
     iterations: int = ROUNDS,
@@ -226,7 +233,7 @@ def iterate(
     return ranks
 
 
-def iterate_staggered(
+def _iterate_staggered(
     nodes: DataFrame,
     edges: DataFrame,
     by: tuple[str, ...],
@@ -267,7 +274,7 @@ def iterate_staggered(
     return result
 
 
-def iterate_to_fixed_point(
+def _iterate_to_fixed_point(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = DAMPING,
@@ -310,3 +317,26 @@ def iterate_to_fixed_point(
             break
     lay.release()
     return ranks, t
+
+
+def iterate(nodes: DataFrame, edges: DataFrame, *args, **kwargs) -> DataFrame:
+    """Run ``iterations`` rounds from the scores in ``nodes``; see ``_iterate``.
+
+    ``nodes`` is (*by, id, rank) with the starting scores of every page and
+    ``edges`` is (*by, src, dst, w).  The loop runs with the fixed layout of
+    :func:`prepare`, so adaptive re-planning is switched off for its duration.
+    """
+    with fixed_layout_execution(nodes.sparkSession):
+        return _iterate(nodes, edges, *args, **kwargs)
+
+
+def iterate_staggered(nodes: DataFrame, edges: DataFrame, *args, **kwargs) -> DataFrame:
+    """Each group for its own number of rounds in one loop; see ``_iterate_staggered``."""
+    with fixed_layout_execution(nodes.sparkSession):
+        return _iterate_staggered(nodes, edges, *args, **kwargs)
+
+
+def iterate_to_fixed_point(nodes: DataFrame, edges: DataFrame, *args, **kwargs) -> tuple[DataFrame, int]:
+    """Iterate until the scores stop changing; see ``_iterate_to_fixed_point``."""
+    with fixed_layout_execution(nodes.sparkSession):
+        return _iterate_to_fixed_point(nodes, edges, *args, **kwargs)

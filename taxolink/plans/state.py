@@ -84,8 +84,8 @@ def pagerank_resume(spark: SparkSession, folder: str, rounds: int = PR.ROUNDS, o
     out_df = out_df.checkpoint()
     state = out_df.join(pages.select("run_id", "id", "links"), ["run_id", "id"])
     good, bad = RS.split_encodable(state)
-    good.select("run_id", "line").write.mode("overwrite").partitionBy("run_id").text(f"{out}/state")
-    bad.write.mode("overwrite").parquet(f"{out}/rejected")
+    good.select("run_id", "line").write.mode("errorifexists").partitionBy("run_id").text(f"{out}/state")
+    bad.write.mode("errorifexists").parquet(f"{out}/rejected")
     return out_df.select("run_id", "id", "rank", "rounds_run")
 
 
@@ -102,12 +102,14 @@ def ranking_view(spark: SparkSession, folder: str, out: str | None = None) -> Da
         shown, [F.col("rank").desc(), F.col("id").asc(), F.col("line").asc()], partition_by=["run_id", "round"]
     ).select("run_id", "round", "pos", "id", "rank")
     ranked = ranked.checkpoint()
+    # Range partitioning keeps each ranking in order across part files, so a
+    # large ranking is written by many tasks and reads back in file-name order.
     (
         ranked.select("run_id", "round", "pos", RS.ranking_line().alias("line"))
-        .repartition("run_id", "round")
+        .repartitionByRange("run_id", "round", "pos")
         .sortWithinPartitions("run_id", "round", "pos")
         .select("run_id", "round", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("run_id", "round")
         .text(f"{out}/rankings")
     )

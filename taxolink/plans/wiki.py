@@ -35,7 +35,8 @@ def records(spark: SparkSession, folder: str, *cols: str) -> DataFrame:
 
 
 def link_graph(spark: SparkSession, folder: str, by: tuple[str, ...] = (), **options) -> G.LinkGraph:
-    return G.build_link_graph(records(spark, folder), by=by, **options)
+    """The dump graph, checkpointed once so each later use skips the parsing."""
+    return G.build_link_graph(records(spark, folder), by=by, **options).checkpoint()
 
 
 def scores(
@@ -252,11 +253,11 @@ def graph_snapshot_upsert(spark: SparkSession, folder: str, out: str | None = No
         return _graph_rows(g).join(stamp, "id", "left")
 
     stored_path, merged_path = f"{out}/stored", f"{out}/merged"
-    snapshot_graph(older).write.mode("overwrite").parquet(stored_path)
+    snapshot_graph(older).write.mode("errorifexists").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     update = snapshot_graph(latest)
     merged = update.unionByName(stored.join(update.select("id"), "id", "left_anti"))
-    merged.write.mode("overwrite").parquet(merged_path)
+    merged.write.mode("errorifexists").parquet(merged_path)
     return spark.read.parquet(merged_path)
 
 

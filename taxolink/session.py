@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,20 @@ def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
         if any(f.getPath().getName().startswith("part-") for f in fs.listStatus(child)):
             found.append(int(child.getName()[len(prefix):]))
     return sorted(found)
+
+
+@contextmanager
+def fixed_layout_execution(spark: SparkSession):
+    """Run a block with adaptive query execution off, restoring the setting after.
+
+    For loops over tables whose partitioning the job lays out itself: there
+    adaptive re-planning cannot change a join or a partition count, yet it
+    re-optimises the remaining plan after every stage of every round.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -117,15 +117,18 @@ def split_encodable(state: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def write_rank_state(state: DataFrame, path: str, rejected_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+def write_rank_state(
+    state: DataFrame, path: str, rejected_path: str | None = None, mode: str = "errorifexists"
+) -> tuple[DataFrame, DataFrame]:
     """Write (id, rank, links) as rank-state text files in ``path``.
 
     Rows that cannot be encoded are written as Parquet to ``rejected_path``
     (default ``path + "_rejected"``) instead.  Returns both parts as written.
+    An existing folder is an error unless ``mode`` says otherwise.
     """
     good, bad = split_encodable(state)
-    good.select("line").write.mode("overwrite").text(path)
-    bad.write.mode("overwrite").parquet(rejected_path or path.rstrip("/") + "_rejected")
+    good.select("line").write.mode(mode).text(path)
+    bad.write.mode(mode).parquet(rejected_path or path.rstrip("/") + "_rejected")
     return good, bad
 
 
@@ -139,12 +142,12 @@ def ranking_line(rank_col: str = "rank", id_col: str = "id") -> Column:
     return F.concat((-F.col(rank_col)).cast("float").cast("string"), F.lit("\t"), F.col(id_col))
 
 
-def write_ranking(ranking: DataFrame, path: str, order_col: str = "pos") -> DataFrame:
+def write_ranking(ranking: DataFrame, path: str, order_col: str = "pos", mode: str = "errorifexists") -> DataFrame:
     """Write ranking lines best first; the files are ordered by ``order_col``.
 
     A global sort range-partitions the lines, so the part files read in name
     order give the ranking in order.
     """
     lines = ranking.select(order_col, ranking_line().alias("line"))
-    lines.orderBy(order_col).select("line").write.mode("overwrite").text(path)
+    lines.orderBy(order_col).select("line").write.mode(mode).text(path)
     return lines

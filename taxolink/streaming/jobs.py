@@ -29,6 +29,7 @@ from taxolink.operators import matrix as M
 from taxolink.operators import records as R
 from taxolink.sources import dump as D
 from taxolink.sources import matrix_io as IO
+from taxolink.session import numbered_folders
 from taxolink.streaming import versioned as V
 
 
@@ -49,7 +50,7 @@ def _run_batches(stream: DataFrame, apply, checkpoint: str, available_now: bool
 
 def update_graph(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
     """Merge one batch of page records into the stored page and link counts."""
-    g = G.LinkGraph.from_links(G.accepted_links(batch))
+    g = G.LinkGraph.from_links(G.accepted_links(batch)).checkpoint()
     V.merge_sums(spark, f"{out}/link_counts", batch_id, g.link_counts, ["src", "dst"], ["c"])
     V.merge_sums(spark, f"{out}/pages", batch_id, g.pages, ["id"], ["n_records"])
 
@@ -100,9 +101,10 @@ def stream_filter_counts(
 
 def update_product(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, problems: DataFrame) -> None:
     """Merge one batch of entry lines and refresh the affected product cells."""
-    IO.quarantine(batch).select("problem_id", "line", "reason").write.mode("overwrite").parquet(
-        f"{out}/quarantine/batch={batch_id}"
-    )
+    if batch_id not in numbered_folders(spark, f"{out}/quarantine", "batch"):
+        IO.quarantine(batch).select("problem_id", "line", "reason").write.mode("overwrite").parquet(
+            f"{out}/quarantine/batch={batch_id}"
+        )
     incoming = M.dedupe_cells(M.split_operands(IO.read_matrix_entries(batch))).drop("n_lines")
     keys = ["problem_id", "side", "i", "j"]
     prev_cells = V.read(spark, f"{out}/cells", V.latest(spark, f"{out}/cells", before=batch_id))

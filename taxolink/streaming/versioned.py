@@ -40,6 +40,13 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write(df: DataFrame, path: str, version: int) -> None:
+    """Store version ``version`` unless a complete copy exists.
+
+    A replayed batch computes the same rows, so a complete version is kept
+    as it is; only a version whose write never finished is written again.
+    """
+    if version in versions(df.sparkSession, path):
+        return
     df.write.mode("overwrite").parquet(f"{path}/v={version}")
 
 

@@ -9,7 +9,10 @@ def _plan(df):
 
 
 def test_graph_build_stays_in_the_jvm(spark, data_dir):
-    plan = _plan(wiki.graph_build_full_sections(spark, str(data_dir / "sf0.001")))
+    from taxolink.operators import graph as G
+
+    recs = wiki.records(spark, str(data_dir / "sf0.001"))
+    plan = _plan(G.build_link_graph(recs, full_sections=True).graph())
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan
     assert "ReadSchema: struct<raw:string>" in plan
