@@ -13,11 +13,11 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL that states what job ``name`` returns."""
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that have expected SQL."""
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -433,6 +433,26 @@ def score_mass_by_round(spark: SparkSession, folder: str, out: str | None = None
     )
 
 
+def pagerank_convergence(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per round 1..50, how much the scores still move: total and largest change.
+
+    ``l1_change`` is the sum over pages of |r[t] - r[t-1]| and ``max_change``
+    the largest single |r[t] - r[t-1]|; both shrink by about the damping factor
+    per round once the ranking settles, showing how far round 50 is from the
+    limit.  Computed in one pass over the stored rounds.
+    """
+    out = out or work_dir(spark, "pagerank_convergence")
+    scores(link_graph(spark, folder), state_dir=out, keep_round_zero=True, store_every=10)
+    history = spark.read.parquet(out).select(F.col("round").cast("int").alias("round"), "id", "rank")
+    before = history.select((F.col("round") + 1).alias("round"), "id", F.col("rank").alias("prev"))
+    change = F.abs(F.col("rank") - F.col("prev"))
+    return (
+        history.join(before, ["round", "id"])
+        .groupBy("round")
+        .agg(F.sum(change).alias("l1_change"), F.max(change).alias("max_change"))
+    )
+
+
 # ---------------------------------------------------------------- estimates
 
 

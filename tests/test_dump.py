@@ -9,7 +9,7 @@ from taxolink.sources import dump as D
 
 
 def brute_force(text):
-    """Reference scan of one file's text: (start, raw) per record."""
+    """Plain-Python scan of one file's text: (start, raw) per record."""
     out = []
     for m in re.finditer(re.escape(D.START_TAG), text):
         s = m.start()
@@ -41,7 +41,7 @@ def _lines_df(spark, files, dup=False):
 
 @pytest.mark.parametrize("block_lines", [1, 2, 3, 4096])
 def test_lines_scan_matches_brute_force(spark, block_lines):
-    files = {"odd.xml": ODD, "h1.xml": WIKI_DUMP, "twice.xml": ODD + "\n" + WIKI_DUMP}
+    files = {"odd.xml": ODD, "pages.xml": WIKI_DUMP, "twice.xml": ODD + "\n" + WIKI_DUMP}
     got = sorted(
         (r["file_name"], r["start"], r["raw"])
         for r in D.records_from_lines(_lines_df(spark, files, dup=True), block_lines=block_lines).collect()
