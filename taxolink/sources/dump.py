@@ -12,8 +12,8 @@ Two inputs are supported:
 * dump files, read by Spark's text source split on the start tag, which
   keeps the scan splittable across tasks at any file size;
 * a table of dump lines (file, line number, text), where the records are
-  found with line offsets from a blocked prefix sum and tag events paired
-  per block, so no file is ever gathered into a single task.
+  found with line offsets from a two-level blocked prefix sum and tag events
+  paired per block, so no window ever holds a whole file.
 """
 
 from __future__ import annotations
@@ -66,6 +66,47 @@ def _tag_positions(line: Column, tag: str) -> Column:
     ).otherwise(F.array().cast("array<int>"))
 
 
+def _exclusive_prefix(df: DataFrame, order: str, value: str, name: str, fan: int) -> DataFrame:
+    """Per file, the sum of ``value`` over all rows before each row in ``order``.
+
+    Two levels: a running sum inside groups of ``fan`` consecutive ``order``
+    values, plus the summed totals of the earlier groups, so no window holds
+    more than ``fan`` rows of a file or one row per group.
+    """
+    grp = F.floor(F.col(order) / F.lit(fan)).cast("bigint")
+    df = df.withColumn("_grp", grp)
+    inner = Window.partitionBy("file_name", "_grp").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_in", F.coalesce(F.sum(value).over(inner), F.lit(0)))
+    totals = df.groupBy("file_name", "_grp").agg(F.sum(value).alias("_tot"))
+    outer = Window.partitionBy("file_name").orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumn("_before", F.coalesce(F.sum("_tot").over(outer), F.lit(0))).drop("_tot")
+    return (
+        local.join(starts, ["file_name", "_grp"])
+        .withColumn(name, F.col("_before") + F.col("_in"))
+        .drop("_grp", "_in", "_before", value)
+    )
+
+
+def _next_value(df: DataFrame, order: str, value: str, name: str, fan: int) -> DataFrame:
+    """Per file, the ``value`` of the next row in ``order`` (null for the last).
+
+    Two levels as in :func:`_exclusive_prefix`: the next row inside a group
+    of ``fan`` consecutive ``order`` values, else the first row of the next
+    group that has rows.
+    """
+    df = df.withColumn("_grp", F.floor(F.col(order) / F.lit(fan)).cast("bigint"))
+    inner = Window.partitionBy("file_name", "_grp").orderBy(order)
+    local = df.withColumn("_nx", F.lead(value).over(inner))
+    heads = df.groupBy("file_name", "_grp").agg(F.min(F.struct(order, value)).alias("_head"))
+    outer = Window.partitionBy("file_name").orderBy("_grp")
+    heads = heads.withColumn("_next_head", F.lead(F.col("_head")[value]).over(outer)).drop("_head")
+    return (
+        local.join(heads, ["file_name", "_grp"])
+        .withColumn(name, F.coalesce("_nx", "_next_head"))
+        .drop("_grp", "_nx", "_next_head", value)
+    )
+
+
 def records_from_lines(
     lines: DataFrame,
     start: str = START_TAG,
@@ -94,8 +135,7 @@ def records_from_lines(
     in_block_after = Window.partitionBy("file_name", "blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     local = dedup.withColumn("_loff", F.coalesce(F.sum(size).over(in_block_after), F.lit(0)))
     block_sizes = local.groupBy("file_name", "blk").agg(F.sum(size).alias("_bsize"))
-    earlier_blocks = Window.partitionBy("file_name").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
-    block_offsets = block_sizes.withColumn("_boff", F.coalesce(F.sum("_bsize").over(earlier_blocks), F.lit(0))).drop("_bsize")
+    block_offsets = _exclusive_prefix(block_sizes, "blk", "_bsize", "_boff", block_lines)
     offs = local.join(block_offsets, ["file_name", "blk"]).withColumn("off", F.col("_boff") + F.col("_loff")).drop(
         "_boff", "_loff"
     )
@@ -118,8 +158,7 @@ def records_from_lines(
     by_pos = Window.partitionBy("file_name", "blk").orderBy("pos")
     with_next = events.withColumn("_next", F.lead(ev).over(by_pos))
     firsts = events.groupBy("file_name", "blk").agg(F.min(ev).alias("_first"))
-    next_block = Window.partitionBy("file_name").orderBy("blk")
-    firsts = firsts.withColumn("_next_block", F.lead("_first").over(next_block)).drop("_first")
+    firsts = _next_value(firsts, "blk", "_first", "_next_block", block_lines)
     paired = (
         with_next.where(F.col("kind") == 1)
         .join(firsts, ["file_name", "blk"], "left")
