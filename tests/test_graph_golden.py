@@ -128,3 +128,30 @@ def test_graph_options(records):
     assert full["Chordata"] == ["Animalia", "Aves", "Chordata", "Homo_sapiens"]
     norm = {r["id"] for r in G.build_link_graph(records, normalize_titles=True).graph().collect()}
     assert "Homo_sapiens" in norm and "Homo sapiens" not in norm
+
+
+def test_snapshot_upsert_replaces_titles_of_newest_snapshot(spark, scratch):
+    from taxolink.plans import wiki
+
+    # two made-up snapshots: the newer one carries "B" again with other links
+    old = [
+        (1, 20240101, "<page><title>A</title><text>==Taxonavigation== [[B]]</text></page>"),
+        (2, 20240101, "<page><title>B</title><text>==Taxonavigation== [[A]] [[C]]</text></page>"),
+    ]
+    new = [(3, 20250101, "<page><title>B</title><text>==Taxonavigation== [[D]]</text></page>")]
+    folder = f"{scratch}/tables"
+    spark.createDataFrame(old + new, "rec_id bigint, dump_id bigint, raw string").write.parquet(
+        f"{folder}/wiki_records.parquet"
+    )
+    got = {r["id"]: (r["rank"], r["links"], r["dump_id"]) for r in wiki.graph_snapshot_upsert(spark, folder, f"{scratch}/out").collect()}
+    assert got == {"A": (0.1, ["B"], 20240101), "B": (0.1, ["D"], 20250101)}
+
+
+def test_rank_pages_on_a_dataframe(records):
+    from taxolink.plans import wiki
+
+    top = [r["id"] for r in wiki.rank_pages(records, limit=3).orderBy("pos").collect()]
+    assert top == ["Chordata", "Animalia", "Fungi"]
+    everyone = wiki.rank_pages(records, hidden=[]).orderBy("pos").collect()
+    assert [r["pos"] for r in everyone] == list(range(1, 7))
+    assert "section" in {r["id"] for r in everyone}
