@@ -14,9 +14,6 @@ TITLE = r"(?s)<title>(.*?)</title>"
 # Wiki link body: the text between "[[" and the nearest following "]]".
 LINK = r"(?s)\[\[(.*?)\]\]"
 
-# Any character outside 7-bit ASCII.
-NON_ASCII = r"[^\x00-\x7F]"
-
 # Navigation keyword, matched with ASCII-only case folding (Java's default
 # for (?i)), anywhere in the record.
 KEYWORD = "taxonavigation"

@@ -19,8 +19,14 @@ def _col(c) -> Column:
 
 
 def has_non_ascii(raw) -> Column:
-    """True when the text holds any character above U+007F."""
-    return _col(raw).rlike(P.NON_ASCII)
+    """True when the text holds any character above U+007F.
+
+    In UTF-8 exactly those characters take more than one byte, so the test
+    compares the byte length with the character length instead of scanning
+    with a pattern.
+    """
+    c = _col(raw)
+    return F.octet_length(c) != F.length(c)
 
 
 def has_keyword(raw, keyword: str = P.KEYWORD) -> Column:
