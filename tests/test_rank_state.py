@@ -95,3 +95,17 @@ def test_ranking_lines_parse_to_float32(spark, scratch):
     firsts = [np.float32(r["line"].split("\t")[0]) for r in lines]
     assert firsts == [np.float32(-3.316037738e-06), np.float32(-7.5e-07)]
     assert firsts == sorted(firsts)
+
+
+def test_ranking_files_read_in_name_order_are_best_first(spark, scratch):
+    import glob
+
+    # made-up ranking of 500 pages spread over several partitions
+    rows = [(i + 1, f"p{i:04d}", 1.0 / (i + 1)) for i in range(500)]
+    ranking = spark.createDataFrame(rows, "pos bigint, id string, rank double").repartition(7)
+    RS.write_ranking(ranking, f"{scratch}/ranked")
+    lines = []
+    for f in sorted(glob.glob(f"{scratch}/ranked/part-*")):
+        with open(f) as fh:
+            lines += fh.read().splitlines()
+    assert [ln.split("\t")[1] for ln in lines] == [r[1] for r in rows]
