@@ -19,9 +19,9 @@ from taxolink.llm.common import stored
 RECORDS_PER_FILE = 1000
 #: Bytes of a file under one lowest tree node, and how many nodes form the next one.
 RANGE = 1 << 16
-FANOUT = 16
-#: Levels above the lowest; ranges of 64 KiB * 16^5 = 64 GiB hold any WARC file.
-LEVELS = 5
+FANOUT = 256
+#: Levels above the lowest; a root covers 64 KiB * 256^2 = 4 GiB, and a larger file has several.
+LEVELS = 2
 
 
 def warc_record(url: Column, html: Column) -> Column:
