@@ -34,7 +34,7 @@ EVIDENCE = 100
 #: One training text in so many is kept out of the steps and picks the best of them.
 CHECKED = 5
 #: Labelled rows that are used for training, at most.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8000
 REMEMBERED = 500_000
 _WORDS = re.compile(r"\w+")
 
@@ -78,14 +78,17 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def train(texts: Sequence[str | None], labels: Sequence[int]) -> Model:
     """Fit vectors and softmax to labelled texts by gradient steps over all of them."""
-    tokens = [text_words(t) for t in texts]
     slot: dict[str, int] = {}
-    flat = np.fromiter((slot.setdefault(w, len(slot)) for w in chain.from_iterable(tokens)), np.int64)
+    # Numbers only, text by text: lists of all words would take many times the memory.
+    tokens = [np.array([slot.setdefault(w, len(slot)) for w in text_words(t)], np.int32) for t in texts]
+    flat = np.concatenate([np.empty(0, np.int32), *tokens])
     starts, first = _passages(np.array([len(t) for t in tokens], np.int64))
+    del tokens
     sizes = np.maximum(np.diff(np.append(starts, len(flat))), 1)
-    grams = [subwords(w) for w in slot]
-    gram_counts = np.fromiter(map(len, grams), np.int64, len(grams))
-    grams = np.fromiter(chain.from_iterable(grams), np.int64)
+    per_word = [np.array(subwords(w), np.int32) for w in slot]
+    gram_counts = np.array([len(g) for g in per_word], np.int64)
+    grams = np.concatenate([np.empty(0, np.int32), *per_word])
+    del per_word
     word_starts = np.cumsum(gram_counts) - gram_counts
 
     target = np.eye(2)[np.asarray(labels, np.int64)]
