@@ -51,80 +51,94 @@ def _needed(size: Column) -> Column:
     return F.ceil(size * PERCENT / 100)
 
 
-def _check(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are linked, by overlaps counted per fragment."""
+def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with their overlap, counted per fragment and summed, and ``linked``."""
     left = fragments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("a_grams"), F.col("size").alias("a_size"))
     right = fragments.select(F.col("id").alias("b"), "fragment", F.col("grams").alias("b_grams"), F.col("size").alias("b_size"))
     overlap = F.sum(F.size(F.array_intersect("a_grams", "b_grams"))).alias("overlap")
-    return (
-        pairs.join(left, "a")
-        .join(right, ["b", "fragment"])
-        .groupBy("a", "b", "a_size", "b_size")
-        .agg(overlap)
-        .filter(100 * F.col("overlap") >= PERCENT * (F.col("a_size") + F.col("b_size") - F.col("overlap")))
-        .select("a", "b")
-    )
+    counted = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "a_size", "b_size").agg(overlap)
+    return counted.select("a", "b", "overlap", _enough(F.col("overlap"), F.col("a_size"), F.col("b_size")).alias("linked"))
+
+
+def _enough(overlap: Column, a_size: Column, b_size: Column) -> Column:
+    return 100 * overlap >= PERCENT * (a_size + b_size - overlap)
 
 
-def _links(texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all linked ``texts`` (id, size, grams), though not every link."""
-    grams = texts.select("id", "size", F.explode("grams").alias("gram"))
+def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all linked ``texts`` (id), though not every link."""
+    sets = docs.select(F.col("doc_id").alias("id"), shingles(F.col("text")).alias("grams"))
+    grams = sets.select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
     shared = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "shared_shingles")
-    # Rarest first; ``rest`` counts the shingles that no other text has, which come before all of these.
-    sets = grams.join(shared, "gram").groupBy("id", "size").agg(F.collect_list(F.struct("n", "gram")).alias("grams"))
+    # What is left is few: texts that consist mostly of shingles found elsewhere.
+    sets = grams.join(shared, "gram").groupBy("id", "size").agg(F.collect_set(F.struct("n", "gram")).alias("grams"))
     sets = stored(
         sets.filter(F.size("grams") >= _needed(F.col("size")))
-        .withColumn("rest", F.col("size") - F.size("grams"))
+        .join(texts, "id", "left_semi")
+        .withColumn("shared", F.size("grams"))
         .withColumn("weight", F.aggregate("grams", F.lit(0.0), lambda total, g: total + g["n"]) / F.col("size"))
         .withColumn("grams", F.array_sort("grams")),
         "candidate_texts",
     )
-    # Fragments follow the order by rarity, each twice as frequent as the one before.
-    level = lambda g: F.least(F.floor(F.log2(g["n"].cast("double")) / 2), F.lit(FRAGMENTS)).cast("int")
+    # Fragments follow the order by rarity: shingles of one fragment are four times as frequent as those before.
+    level = lambda g: F.least(F.floor(F.log2(g["n"].cast("double")) / 2), F.lit(FRAGMENTS - 1)).cast("int")
     fragments = stored(
-        sets.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS))).alias("fragment"), "grams")
+        sets.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"), "grams")
         .withColumn("grams", F.transform(F.filter("grams", lambda g: level(g) == F.col("fragment")), lambda g: g["gram"]))
         .filter(F.size("grams") > 0),
         "fragments",
     )
-    prefix = F.col("size") - _needed(F.col("size")) + 1 - F.col("rest")
+    # Rarest first: shingles of this text alone come before all shared ones and take their part of the prefix.
+    prefix = F.col("shared") - _needed(F.col("size")) + 1
     entries = stored(
-        sets.select("id", "weight", F.explode(F.slice("grams", 1, F.greatest(prefix, F.lit(0)).cast("int"))).alias("g"))
-        .select("id", "weight", F.col("g.gram").alias("gram")),
+        sets.select("id", "size", "shared", "weight", F.explode(F.slice("grams", 1, prefix.cast("int"))).alias("g")).select(
+            "id", "size", "shared", "weight", F.col("g.gram").alias("gram")
+        ),
         "prefixes",
     )
 
-    typical = entries.groupBy("gram").agg(F.max_by("id", F.struct("weight", "id")).alias("a"), F.count("*").alias("n")).filter("n > 1")
-    stars = entries.join(typical, "gram").filter("a <> id").select("a", F.col("id").alias("b")).distinct()
-    links = stored(_check(stars, fragments), "links")
+    typical = entries.groupBy("gram").agg(F.max_by("id", F.struct("weight", "id")).alias("a"), F.count("*").alias("n"))
+    entries = entries.join(typical.filter("n > 1").drop("n"), "gram")
+    stars = entries.filter("a <> id").select("a", F.col("id").alias("b")).distinct()
+    stars = stored(_overlaps(stars, fragments), "star_overlaps")
+    links = stars.filter("linked").select("a", "b")
 
     groups = stored(connected_components(links), "groups")
-    labelled = entries.join(groups, F.col("id") == F.col("node"), "left").select("gram", "id", F.coalesce("component", "id").alias("group"))
-    per_group = stored(labelled.groupBy("gram", "group").agg(F.count("*").alias("n")), "prefix_groups")
-    main = per_group.groupBy("gram").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).filter("groups > 1")
-    open_entries = stored(labelled.join(main, "gram"), "open_prefixes")
-    outside = open_entries.filter("group <> main").select("gram", F.col("id").alias("a"), F.col("group").alias("a_group"))
+    labelled = (
+        entries.join(stars.select("a", F.col("b").alias("id"), "overlap"), ["a", "id"])
+        .join(groups, F.col("id") == F.col("node"), "left")
+        .select("gram", "id", "size", "shared", "overlap", F.coalesce("component", "id").alias("group"))
+    )
+    labelled = stored(labelled, "labelled_prefixes")
+    per_group = labelled.groupBy("gram", "group").agg(F.count("*").alias("n"))
+    main = per_group.groupBy("gram").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+    open_entries = stored(labelled.join(main.filter("groups > 1"), "gram").drop("groups"), "open_prefixes")
+    x, y = open_entries.filter("group <> main").alias("x"), open_entries.alias("y")
+    # Two texts share at most what both share with the typical one, and what both have besides.
+    most = F.least("x.overlap", "y.overlap") + F.least(F.expr("x.shared - x.overlap"), F.expr("y.shared - y.overlap"))
     apart = (
-        outside.join(open_entries, "gram")
-        .filter("group <> a_group and (group = main or a < id)")
-        .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
+        x.join(
+            y,
+            F.expr("x.gram = y.gram and x.group <> y.group and (y.group = y.main or x.id < y.id)")
+            & _enough(most, F.col("x.size"), F.col("y.size")),
+        )
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
     )
-    return links.union(_check(apart, fragments))
+    return links.union(_overlaps(apart, fragments).filter("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id of its group)."""
     sets = docs.select("doc_id", shingles(F.col("text")).alias("grams"))
-    keyed = sets.select(
-        "doc_id", F.size("grams").cast("long").alias("n_shingles"), F.xxhash64(F.sort_array("grams")).alias("set_hash")
+    keyed = stored(
+        sets.select(
+            "doc_id", F.size("grams").cast("long").alias("n_shingles"), F.xxhash64(F.sort_array("grams")).alias("set_hash")
+        ),
+        "shingle_sets",
     )
-    keyed = stored(keyed, "shingle_sets")
     # Equal sets are one text, named by its smallest doc_id.
     texts = stored(keyed.filter("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("id")), "texts")
-    chosen = sets.join(texts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    chosen = chosen.filter(F.size("grams") > 0).select(F.col("doc_id").alias("id"), F.size("grams").alias("size"), "grams")
-    groups = connected_components(_links(chosen.dropDuplicates(["id"])))
+    groups = connected_components(_links(docs.select("doc_id", "text"), texts.select("id")))
     named = texts.join(groups, F.col("id") == F.col("node"), "left").select(
         "n_shingles", "set_hash", F.coalesce("component", "id").alias("component_id")
     )
