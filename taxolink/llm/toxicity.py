@@ -12,6 +12,7 @@ Text without words, and null text, has the score of an empty passage.
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,8 +151,11 @@ class Scorer:
         if len(self._known) > REMEMBERED:
             self._known = {}
         flat = list(chain.from_iterable(tokens))
-        for word in set(flat).difference(self._known):
-            self._known[word] = float(self._margins[subwords(word)].mean())
+        if new := list(set(flat).difference(self._known)):
+            grams = [subwords(word) for word in new]
+            counts = np.fromiter(map(len, grams), np.int64, len(grams))
+            margins = self._margins[np.fromiter(chain.from_iterable(grams), np.int64, counts.sum())]
+            self._known.update(zip(new, (np.add.reduceat(margins, np.cumsum(counts) - counts) / counts).tolist()))
         values = np.fromiter(map(self._known.__getitem__, flat), np.float64, len(flat))
         starts, first = _passages(np.array([len(t) for t in tokens], np.int64))
         margins = _sums(values, starts) / np.maximum(np.diff(np.append(starts, len(flat))), 1) + self._bias
@@ -169,12 +174,26 @@ def train_on(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
     return train([r["text"] for r in rows], [r["label"] for r in rows])
 
 
+@dataclass(frozen=True)
+class Shared:
+    """A broadcast model with an id that workers can tell it by."""
+
+    id: str
+    model: Broadcast
+
+
+#: The worker's scorer by the id of its model, kept between tasks with the words it knows.
+_scorers: dict[str, Scorer] = {}
+
+
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     """One row per row of ``docs``: doc_id, score (0 to 1, higher is more toxic)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(uuid.uuid4().hex, docs.sparkSession.sparkContext.broadcast(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
+        scorer = _scorers.get(shared.id) or Scorer(shared.model.value)
+        _scorers.clear()
+        _scorers[shared.id] = scorer
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
