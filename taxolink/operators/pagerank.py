@@ -26,12 +26,14 @@ base term once per page and drops targets outside P.
 Lineage is cut every ``checkpoint_every`` rounds with a reliable checkpoint in
 the session's checkpoint folder, so a lost executor costs at most that many
 rounds of recomputation and the plan stays small.  With ``state_dir`` every
-round is also written out as ``round=t`` and a later call with the same
-folder resumes from the last finished round.
+round is also written out as ``round=t``, replacing what an earlier run left
+there.  A later call with ``resume`` continues from the last finished round,
+provided that the rounds were stored from the same graph.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -145,9 +147,24 @@ def prepare(
     return Layout(laid_pages, laid_edges, n, tuple(by))
 
 
-def _max_round(spark, state_dir: str) -> int | None:
-    done = numbered_folders(spark, state_dir, "round")
-    return done[-1] if done else None
+def _graph_marks(nodes: DataFrame, edges: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """One row that tells graphs apart: counts and checksums of start scores and edges."""
+    marks = [F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("h")]
+    start = nodes.select(F.xxhash64(*by, "id", "rank").alias("h")).agg(*marks)
+    links = edges.select(F.xxhash64(*by, "src", "dst", "w").alias("h")).agg(*marks)
+    return start.crossJoin(links.toDF("n_edges", "h_edges"))
+
+
+def _finished_rounds(spark, state_dir: str, marks: DataFrame) -> int:
+    """Rounds that can be continued from; raises if they belong to another graph or have gaps."""
+    done = [t for t in numbered_folders(spark, state_dir, "round") if t > 0]
+    if not done:
+        return 0
+    if done != list(range(1, len(done) + 1)):
+        raise ValueError(f"rounds are missing in {state_dir}: found {done}")
+    if spark.read.parquet(f"{state_dir}/_graph").collect() != marks.collect():
+        raise ValueError(f"the rounds in {state_dir} were stored from another graph")
+    return done[-1]
 
 
 def _write_round(ranks: DataFrame, state_dir: str, t: int, by: tuple[str, ...]) -> None:
@@ -186,15 +203,18 @@ def _iterate(
     keep_round_zero: bool = False,
     layout: Layout | None = None,
     store_every: int = 1,
+    resume: bool = False,
 ) -> DataFrame:
     """Run ``iterations`` rounds from the scores in ``nodes``.
 
     ``nodes`` is (*by, id, rank) with the starting scores of every page;
     ``edges`` is (*by, src, dst, w).  Returns (*by, id, rank) for the pages,
     as a checkpointed table.  With ``state_dir``, round t is stored under
-    ``round=t`` and a run finds and continues from the greatest stored
-    round, so rounds are never stored twice.  ``store_every`` > 1 stores
-    that many rounds per write, trading restart granularity for fewer jobs.
+    ``round=t``, replacing a round stored there before; rounds beyond
+    ``iterations`` stay and are for the reader to leave out.  With ``resume``
+    the run continues from the greatest stored round, and raises if rounds
+    are missing or come from another graph.  ``store_every`` > 1 stores that
+    many rounds per write, trading restart granularity for fewer jobs.
     Any failed round raises.
     """
     spark = nodes.sparkSession
@@ -205,12 +225,14 @@ def _iterate(
     start = 0
     ranks = nodes.select(*keys, "rank")
     if state_dir is not None:
-        done = _max_round(spark, state_dir)
-        if done is not None:
-            start = min(done, iterations)
+        marks = _graph_marks(nodes, edges, by)
+        start = min(_finished_rounds(spark, state_dir, marks), iterations) if resume else 0
+        if start:
             ranks = read_round(spark, state_dir, start, by)
-        elif keep_round_zero:
-            _write_round(ranks, state_dir, 0, by)
+        else:
+            marks.write.mode("overwrite").parquet(f"{state_dir}/_graph")
+            if keep_round_zero:
+                _write_round(ranks, state_dir, 0, by)
     ranks = _partitioned(ranks, lay.n, keys).checkpoint()
     pending: list[tuple[int, DataFrame]] = []
     for t in range(start + 1, iterations + 1):
@@ -279,44 +301,29 @@ def _iterate_to_fixed_point(
     edges: DataFrame,
     damping: float = DAMPING,
     base: float = BASE,
-    tolerance: float = 1e-7,
-    check_every: int = 10,
-    max_rounds: int = 2000,
+    tolerance: float = 1e-6,
+    checkpoint_every: int = 10,
     by: tuple[str, ...] = (),
 ) -> tuple[DataFrame, int]:
-    """Iterate until the scores stop changing; returns (scores, rounds run).
-
-    The round map is a contraction with factor ``damping`` in the L1 norm,
-    so after a round with total change d the distance to the limit is at
-    most d * damping / (1 - damping).  The loop stops when that bound, taken
-    relative to the smallest possible score (``base``), is below
-    ``tolerance``.  Starting from ``base`` everywhere keeps the initial
-    distance small; the limit does not depend on the start.
+    """Iterate to the limit of the recurrence; returns (scores, rounds run).
+
+    A round shrinks the distance to the limit by ``damping`` in the L1 norm.
+    Starting from ``base`` everywhere, N pages are at most N * base /
+    (1 - damping) away from it, so the number of rounds that brings every
+    score within ``tolerance`` of the smallest possible one is known
+    beforehand: about 225 for 10^9 pages.
     """
-    keys = [*by, "id"]
     lay = prepare(nodes, edges, by)
     pages, e = lay.pages, lay.edges
     ranks = pages.withColumn("rank", F.lit(base)).checkpoint()
-    factor = damping / (1.0 - damping)
-    t = 0
-    while t < max_rounds:
-        for _ in range(check_every):
-            ranks = step(pages, e, ranks, damping, base, by)
-            t += 1
-        ranks = ranks.checkpoint()
-        last = step(pages, e, ranks, damping, base, by).checkpoint()
-        t += 1
-        delta = (
-            last.alias("a")
-            .join(ranks.alias("b"), keys)
-            .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d"))
-            .collect()[0]["d"]
-        ) or 0.0
-        ranks = last
-        if delta * factor / base <= tolerance:
-            break
+    n = max(pages.count(), 1)
+    rounds = math.ceil(math.log(n / ((1.0 - damping) * tolerance)) / -math.log(damping))
+    for t in range(1, rounds + 1):
+        ranks = step(pages, e, ranks, damping, base, by)
+        if t % checkpoint_every == 0 or t == rounds:
+            ranks = ranks.checkpoint()
     lay.release()
-    return ranks, t
+    return ranks, rounds
 
 
 def iterate(nodes: DataFrame, edges: DataFrame, *args, **kwargs) -> DataFrame:
@@ -337,6 +344,6 @@ def iterate_staggered(nodes: DataFrame, edges: DataFrame, *args, **kwargs) -> Da
 
 
 def iterate_to_fixed_point(nodes: DataFrame, edges: DataFrame, *args, **kwargs) -> tuple[DataFrame, int]:
-    """Iterate until the scores stop changing; see ``_iterate_to_fixed_point``."""
+    """Iterate to the limit of the recurrence; see ``_iterate_to_fixed_point``."""
     with fixed_layout_execution(nodes.sparkSession):
         return _iterate_to_fixed_point(nodes, edges, *args, **kwargs)

@@ -20,7 +20,7 @@ kept AS (
    AND best.b.rank = s.rank AND best.b.line = s.line
   QUALIFY row_number() OVER (PARTITION BY s.run_id, s.round, s.id) = 1
 ),
-latest AS (SELECT k.* FROM kept k JOIN (SELECT run_id, max(round) AS r FROM scored GROUP BY run_id) m
+latest AS (SELECT k.* FROM kept k JOIN (SELECT run_id, max(round) AS r FROM rank_state GROUP BY run_id) m
            ON m.run_id = k.run_id AND m.r = k.round),
 occ AS (SELECT run_id, id AS src, unnest(links) AS dst FROM latest),
 deg AS (SELECT run_id, src, count(*) AS d FROM occ GROUP BY ALL),

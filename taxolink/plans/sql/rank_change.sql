@@ -20,7 +20,7 @@ kept AS (
    AND best.b.rank = s.rank AND best.b.line = s.line
   QUALIFY row_number() OVER (PARTITION BY s.run_id, s.round, s.id) = 1
 ),
-rounds AS (SELECT DISTINCT run_id, round FROM scored),
+rounds AS (SELECT DISTINCT run_id, round FROM rank_state),
 pair AS (
   SELECT run_id, max(round) AS r2, min(round) AS r1 FROM (
     SELECT run_id, round, row_number() OVER (PARTITION BY run_id ORDER BY round DESC) AS k FROM rounds

@@ -44,8 +44,9 @@ def _state_graph(pages: DataFrame, keys: list[str]) -> G.LinkGraph:
     return G.LinkGraph(counted, link_counts, tuple(keys))
 
 
-def _latest_round(parsed: DataFrame) -> DataFrame:
-    latest = parsed.groupBy("run_id").agg(F.max("round").alias("round"))
+def _latest_round(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pages of each run's greatest round; a round counts even if none of its lines is a page."""
+    latest = lines.groupBy("run_id").agg(F.max("round").alias("round"))
     return parsed.join(latest, ["run_id", "round"], "left_semi")
 
 
@@ -75,7 +76,8 @@ def pagerank_resume(spark: SparkSession, folder: str, rounds: int = PR.ROUNDS, o
     final state of every run is written as rank-state text, one folder per run.
     """
     out = out or work_dir(spark, "pagerank_resume")
-    latest = _latest_round(RS.parse_rank_state(_lines(spark, folder)))
+    lines = _lines(spark, folder)
+    latest = _latest_round(RS.parse_rank_state(lines), lines)
     pages = RS.dedupe_pages(latest, ["run_id", "round"]).checkpoint()
     todo = F.greatest(F.lit(rounds) - F.col("round"), F.lit(0)).cast("int")
     g = _state_graph(pages, ["run_id"])
@@ -118,9 +120,9 @@ def ranking_view(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 def rank_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's two latest saved rounds compared page by page."""
-    parsed = RS.parse_rank_state(_lines(spark, folder), RS.RANKING_DEFAULT)
-    pages = RS.dedupe_pages(parsed, ["run_id", "round"])
-    rounds = parsed.select("run_id", "round").distinct()
+    lines = _lines(spark, folder)
+    pages = RS.dedupe_pages(RS.parse_rank_state(lines, RS.RANKING_DEFAULT), ["run_id", "round"])
+    rounds = lines.select("run_id", "round").distinct()
     newest = Window.partitionBy("run_id").orderBy(F.col("round").desc())
     pick = rounds.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= 2)
     pair = pick.groupBy("run_id").agg(

@@ -18,6 +18,7 @@ from taxolink.operators import pagerank as PR
 from taxolink.operators import records as R
 from taxolink.operators import ranking as RK
 from taxolink.operators import sketches as SK
+from taxolink.operators.components import connected_components
 from taxolink.session import work_dir
 from taxolink.sources import rank_state as RS
 from taxolink.sources import tables
@@ -45,6 +46,7 @@ def scores(
     state_dir: str | None = None,
     keep_round_zero: bool = False,
     store_every: int = 1,
+    resume: bool = False,
 ) -> DataFrame:
     """(*by, id, rank) after ``rounds`` rounds from the initial ranks."""
     nodes = graph.initial_ranks().select(*graph.by, "id", "rank")
@@ -56,6 +58,7 @@ def scores(
         state_dir=state_dir,
         keep_round_zero=keep_round_zero,
         store_every=store_every,
+        resume=resume,
     )
 
 
@@ -234,11 +237,11 @@ def write_rank_state(spark: SparkSession, folder: str, out: str | None = None) -
 def graph_snapshot_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merge the newest snapshot into the graph stored from the older ones.
 
-    The stored graph is built from every snapshot but the newest and written
-    as a table; the newest snapshot's graph then replaces the links and
-    scores of every title it carries, and titles it does not carry keep
-    their stored rows.  Returns (id, rank, links, dump_id) where dump_id is
-    the snapshot the row was last written from.
+    The stored graph has every title as the newest older snapshot with an
+    accepted record of it gave it, and is written as a table; the newest
+    snapshot's graph then replaces the links and scores of every title it
+    carries, and titles it does not carry keep their stored rows.  Returns
+    (id, rank, links, dump_id) where dump_id is that snapshot.
     """
     out = out or work_dir(spark, "graph_snapshot_upsert")
     recs = records(spark, folder)
@@ -248,9 +251,10 @@ def graph_snapshot_upsert(spark: SparkSession, folder: str, out: str | None = No
     latest = recs.where(F.col("dump_id") == F.lit(newest))
 
     def snapshot_graph(df: DataFrame) -> DataFrame:
-        g = G.build_link_graph(df)
-        stamp = df.groupBy(T.trim_spaces(T.last_title("raw")).alias("id")).agg(F.max("dump_id").alias("dump_id"))
-        return _graph_rows(g).join(stamp, "id", "left")
+        accepted = R.accepted_records(df)
+        stamp = accepted.groupBy("title").agg(F.max("dump_id").alias("dump_id"))
+        g = G.build_link_graph(accepted.join(stamp, ["title", "dump_id"], "left_semi").drop("title"))
+        return _graph_rows(g).join(stamp.withColumnRenamed("title", "id"), "id", "left")
 
     stored_path, merged_path = f"{out}/stored", f"{out}/merged"
     snapshot_graph(older).write.mode("errorifexists").parquet(stored_path)
@@ -264,23 +268,25 @@ def graph_snapshot_upsert(spark: SparkSession, folder: str, out: str | None = No
 # ---------------------------------------------------------------- scores
 
 
-def pagerank_rounds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """50 rounds over the dump graph; every round is stored so a stopped run
-    resumes from the last finished one, and the final state is written as
-    rank-state text."""
+def pagerank_rounds(spark: SparkSession, folder: str, out: str | None = None, resume: bool = False) -> DataFrame:
+    """50 rounds over the dump graph, every round stored, and the final state
+    written as rank-state text.
+
+    With ``resume`` a run stopped at any point, the text included, continues
+    from its last finished round in ``out``; rounds of another graph raise."""
     out = out or work_dir(spark, "pagerank_rounds")
     g = link_graph(spark, folder)
-    final = scores(g, state_dir=f"{out}/rounds")
+    final = scores(g, state_dir=f"{out}/rounds", resume=resume)
     state = final.join(g.graph().select("id", "links"), "id").select("id", "rank", "links").checkpoint()
-    RS.write_rank_state(state, f"{out}/state")
+    RS.write_rank_state(state, f"{out}/state", mode="overwrite" if resume else "errorifexists")
     return state
 
 
 def pagerank_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Every round's score of every page, stored partitioned by round."""
+    """Every round's score of every page, stored partitioned by round; a rerun replaces them."""
     out = out or work_dir(spark, "pagerank_history")
     scores(link_graph(spark, folder), state_dir=out, store_every=10)
-    return spark.read.parquet(out).where(F.col("round") >= 1).select(F.col("round").cast("int"), "id", "rank")
+    return spark.read.parquet(out).where(F.col("round").between(1, ROUNDS)).select(F.col("round").cast("int"), "id", "rank")
 
 
 def _ranked(spark: SparkSession, folder: str, hidden) -> DataFrame:
@@ -490,3 +496,23 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of the final 50-round page scores."""
     final = scores(link_graph(spark, folder))
     return SK.approx_quantiles(final, "rank", QUANTILES).select("q", F.col("value").alias("rank"))
+
+
+def link_islands(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages that links between pages join: (id, island, n_pages).
+
+    An island is named by its least id; a page without links to or from other
+    pages is an island of its own.
+    """
+    g = link_graph(spark, folder)
+    pages = g.pages.select("id").distinct()
+    links = (
+        g.link_counts.select("src", "dst")
+        .join(pages.withColumnRenamed("id", "dst"), "dst", "left_semi")
+        .join(pages.withColumnRenamed("id", "src"), "src", "left_semi")
+    )
+    islands = connected_components(links.select("src", "dst"))
+    named = pages.join(islands.withColumnRenamed("node", "id"), "id", "left")
+    named = named.select("id", F.coalesce("component", "id").alias("island")).checkpoint()
+    sizes = named.groupBy("island").agg(F.count(F.lit(1)).alias("n_pages"))
+    return named.join(sizes, "island").select("id", "island", "n_pages")

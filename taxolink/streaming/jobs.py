@@ -120,15 +120,12 @@ def update_product(spark: SparkSession, batch: DataFrame, batch_id: int, out: st
     cols = changed.where(F.col("side") == M.RIGHT).select("problem_id", "j").distinct()
     a = live.where(F.col("side") == M.LEFT).select("problem_id", "i", F.col("j").alias("k"), F.col("v").alias("a"))
     b = live.where(F.col("side") == M.RIGHT).select("problem_id", F.col("i").alias("k"), "j", F.col("v").alias("b"))
-    terms = a.join(b, ["problem_id", "k"])
-    in_rows = terms.join(rows, ["problem_id", "i"], "left_semi")
-    in_cols = terms.join(cols, ["problem_id", "j"], "left_semi").join(rows, ["problem_id", "i"], "left_anti")
-    fresh = (
-        in_rows.unionByName(in_cols)
-        .groupBy("problem_id", "i", "j")
-        .agg(F.sum(F.col("a") * F.col("b")).alias("v"))
-        .where(F.col("v") != 0)
-    )
+    # Operands are filtered before they meet, so a batch only builds terms of cells it changes.
+    in_rows = a.join(rows, ["problem_id", "i"], "left_semi").join(b, ["problem_id", "k"])
+    other_rows = a.join(rows, ["problem_id", "i"], "left_anti")
+    in_cols = other_rows.join(b.join(cols, ["problem_id", "j"], "left_semi"), ["problem_id", "k"])
+    terms = in_rows.unionByName(in_cols).select("problem_id", "i", "j", (F.col("a") * F.col("b")).alias("term"))
+    fresh = M.dot_products(terms, ["problem_id", "i", "j"]).where(F.col("v") != 0).drop("n_terms")
     prev_product = V.read(spark, f"{out}/product", V.latest(spark, f"{out}/product", before=batch_id))
     if prev_product is None:
         product = fresh

@@ -101,7 +101,7 @@ def test_resumed_run_equals_uninterrupted(graph, scratch):
     nodes = graph.initial_ranks().select("id", "rank")
     state = f"{scratch}/rounds"
     PR.iterate(nodes, graph.weighted_edges(), 20, state_dir=state)
-    resumed = {r["id"]: r["rank"] for r in PR.iterate(nodes, graph.weighted_edges(), 50, state_dir=state).collect()}
+    resumed = {r["id"]: r["rank"] for r in PR.iterate(nodes, graph.weighted_edges(), 50, state_dir=state, resume=True).collect()}
     straight = _scores(graph, 50)
     assert resumed.keys() == straight.keys()
     assert all(math.isclose(resumed[k], straight[k], rel_tol=1e-12) for k in straight)
