@@ -90,8 +90,8 @@ def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     # Rarest first: shingles of this text alone come before all shared ones and take their part of the prefix.
     prefix = F.col("shared") - _needed(F.col("size")) + 1
     entries = stored(
-        sets.select("id", "size", "shared", "weight", F.explode(F.slice("grams", 1, prefix.cast("int"))).alias("g")).select(
-            "id", "size", "shared", "weight", F.col("g.gram").alias("gram")
+        sets.select("id", "weight", F.explode(F.slice("grams", 1, prefix.cast("int"))).alias("g")).select(
+            "id", "weight", F.col("g.gram").alias("gram")
         ),
         "prefixes",
     )
@@ -103,22 +103,24 @@ def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     links = stars.filter("linked").select("a", "b")
 
     groups = stored(connected_components(links), "groups")
-    labelled = (
-        entries.join(stars.select("a", F.col("b").alias("id"), "overlap"), ["a", "id"])
+    # Every pair that shares a prefix shingle was compared with the same typical text, which now brings it together once.
+    labelled = stored(
+        stars.select("a", F.col("b").alias("id"), "overlap")
+        .join(sets.select("id", "size", "shared"), "id")
         .join(groups, F.col("id") == F.col("node"), "left")
-        .select("gram", "id", "size", "shared", "overlap", F.coalesce("component", "id").alias("group"))
+        .select("a", "id", "size", "shared", "overlap", F.coalesce("component", "id").alias("group")),
+        "labelled_texts",
     )
-    labelled = stored(labelled, "labelled_prefixes")
-    per_group = labelled.groupBy("gram", "group").agg(F.count("*").alias("n"))
-    main = per_group.groupBy("gram").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-    open_entries = stored(labelled.join(main.filter("groups > 1"), "gram").drop("groups"), "open_prefixes")
-    x, y = open_entries.filter("group <> main").alias("x"), open_entries.alias("y")
+    per_group = labelled.groupBy("a", "group").agg(F.count("*").alias("n"))
+    main = per_group.groupBy("a").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+    open_texts = stored(labelled.join(main.filter("groups > 1"), "a").drop("groups"), "open_texts")
+    x, y = open_texts.filter("group <> main").alias("x"), open_texts.alias("y")
     # Two texts share at most what both share with the typical one, and what both have besides.
     most = F.least("x.overlap", "y.overlap") + F.least(F.expr("x.shared - x.overlap"), F.expr("y.shared - y.overlap"))
     apart = (
         x.join(
             y,
-            F.expr("x.gram = y.gram and x.group <> y.group and (y.group = y.main or x.id < y.id)")
+            F.expr("x.a = y.a and x.group <> y.group and (y.group = y.main or x.id < y.id)")
             & _enough(most, F.col("x.size"), F.col("y.size")),
         )
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
