@@ -116,9 +116,7 @@ class LinkGraph:
 
     def edges(self) -> DataFrame:
         """(*by, src, dst): one row per link occurrence, parallel edges and self-loops kept."""
-        return self.link_counts.select(
-            *self._keys("src", "dst"), F.explode(F.array_repeat(F.lit(True), F.col("c").cast("int"))).alias("_e")
-        ).drop("_e")
+        return per_occurrence(self.link_counts).select(*self._keys("src", "dst"))
 
     def out_degrees(self) -> DataFrame:
         """(*by, id, out_degree) for every page; 0 for a page without links."""
@@ -153,6 +151,11 @@ class LinkGraph:
         )
 
 
+def per_occurrence(counted: DataFrame) -> DataFrame:
+    """Every row of ``counted`` as often as its count ``c`` says, without ``c``."""
+    return counted.withColumn("c", F.explode(F.array_repeat(F.lit(True), F.col("c").cast("int")))).drop("c")
+
+
 def build_link_graph(
     records: DataFrame,
     by: tuple[str, ...] = (),
@@ -174,7 +177,7 @@ def duplicate_titles(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_records"),
             F.count_distinct("dump_id").alias("n_dumps"),
-            F.count_distinct("raw").alias("n_texts"),
+            F.count_distinct(F.sha2("raw", 256)).alias("n_texts"),
             F.min("rev_ts").alias("first_rev"),
             F.max("rev_ts").alias("last_rev"),
         )

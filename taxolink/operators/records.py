@@ -103,21 +103,16 @@ def normalize_links(records: DataFrame) -> DataFrame:
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Groups of two or more rows with byte-identical text.
 
-    A first aggregate over a digest of the text and its length (fixed-size
-    keys, combined map-side) finds the candidate rows; only those carry their
-    text into the exact grouping, where the text itself is the key.
+    The SHA-256 digest and length of a text stand for it, so no text is shuffled.
     """
-    keyed = records.select("rec_id", "dump_id", "raw", F.md5(F.col("raw")).alias("digest"), F.length("raw").alias("n"))
-    # Candidate keys: digests seen on two or more rows (a cheap partial aggregate).
-    repeated = keyed.groupBy("digest", "n").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("digest", "n")
-    candidates = keyed.join(repeated, ["digest", "n"], "left_semi")
+    keyed = records.select("rec_id", "dump_id", F.sha2("raw", 256).alias("digest"), F.octet_length("raw").alias("n"))
     return (
-        candidates.groupBy("digest", "n", "raw")
+        keyed.groupBy("digest", "n")
         .agg(
             F.min("rec_id").alias("first_rec_id"),
             F.count(F.lit(1)).alias("n_rows"),
             F.sort_array(F.collect_list("rec_id")).alias("rec_ids"),
-            F.count_distinct("dump_id").alias("n_dumps"),
+            F.array_size(F.collect_set("dump_id")).cast("bigint").alias("n_dumps"),
         )
         .where("n_rows > 1")
         .select("first_rec_id", "n_rows", "rec_ids", "n_dumps")

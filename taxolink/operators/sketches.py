@@ -1,57 +1,22 @@
-"""Approximate counting with fixed-size summaries.
-
-The count-min sketch here is an ordinary aggregate: every item is hashed
-into one bucket of each of ``depth`` rows of ``width`` counters, the counts
-per (row, bucket) are summed with a partial aggregate, and an item's
-estimate is the least of its ``depth`` counters.  The sketch has at most
-``depth * width`` rows whatever the data size, so it is broadcast to the
-estimating join with a size known in advance.
-
-Estimates never undercount.  Each row overcounts an item by the total of
-the other items hashed into its bucket, whose expectation is at most
-N / width, so the chance that all rows overcount by ``epsilon * N`` or more
-is at most (1 / (width * epsilon)) ** depth.
-"""
+"""Estimates from summaries of a fixed size, all of them built-in aggregates."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Items that a summary of frequent items follows; its counts are off by less than 0.01 % of all rows.
+TRACKED = 50_000
 
-def sketch_shape(epsilon: float, failure: float = 1e-9) -> tuple[int, int]:
-    """(width, depth) giving overcount below ``epsilon * N`` except with chance ``failure``."""
-    width = 1 << math.ceil(math.log2(4.0 / epsilon))  # each row fails with chance <= 1/4
-    depth = max(1, math.ceil(math.log(1.0 / failure) / math.log(4.0)))
-    return width, depth
-
-
-def _buckets(item, width: int, depth: int):
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(depth - 1)),
-        lambda r: F.struct(r.alias("row"), F.pmod(F.xxhash64(item, r), F.lit(width)).alias("bucket")),
-    )
 
+def approx_top(df: DataFrame, item: str, k: int, tracked: int = TRACKED) -> DataFrame:
+    """(item, n) for the ``k`` most frequent non-null values of ``item``, with estimated counts.
 
-def count_min_sketch(items: DataFrame, item: str, weight: str | None = None, width: int = 4096, depth: int = 16) -> DataFrame:
-    """(row, bucket, n): the counters of a count-min sketch of ``item``."""
-    w = F.col(weight) if weight else F.lit(1)
-    cells = items.select(F.explode(_buckets(F.col(item), width, depth)).alias("b"), w.alias("w"))
-    return cells.groupBy(F.col("b.row").alias("row"), F.col("b.bucket").alias("bucket")).agg(F.sum("w").alias("n"))
-
-
-def estimate(keys: DataFrame, item: str, sketch: DataFrame, width: int = 4096, depth: int = 16) -> DataFrame:
-    """(item, estimate) for every row of ``keys``: the least counter of the item."""
-    probes = keys.select(item, F.explode(_buckets(F.col(item), width, depth)).alias("b")).select(
-        item, F.col("b.row").alias("row"), F.col("b.bucket").alias("bucket")
-    )
-    return (
-        probes.join(F.broadcast(sketch), ["row", "bucket"], "left")
-        .groupBy(item)
-        .agg(F.min(F.coalesce("n", F.lit(0))).cast("bigint").alias("estimate"))
-    )
+    The estimate is off by at most about ``3.5 / tracked`` of the row count.
+    """
+    top = F.expr(f"approx_top_k(`{item}`, {k}, {tracked})")
+    rows = df.where(F.col(item).isNotNull()).agg(top.alias("top")).select(F.inline("top"))
+    return rows.toDF(item, "n")
 
 
 def approx_distinct(df: DataFrame, by: str, item: str, rsd: float = 0.01) -> DataFrame:

@@ -1,34 +1,6 @@
-WITH RECURSIVE rec AS (
-  SELECT rec_id, dump_id, rev_ts, raw,
-         coalesce(regexp_extract_all(raw, '(?s)<title>(.*?)</title>', 1)[-1], '') AS raw_title
-  FROM wiki_records
-),
-acc AS (
-  SELECT rec_id, dump_id, rev_ts, raw, trim(raw_title) AS title
-  FROM rec
-  WHERE NOT regexp_matches(raw, '[^\x00-\x7F]')
-    AND regexp_matches(raw, '[Tt][Aa][Xx][Oo][Nn][Aa][Vv][Ii][Gg][Aa][Tt][Ii][Oo][Nn]')
-    AND NOT contains(raw_title, 'Category:')
-    AND NOT contains(raw_title, 'Template:')
-    AND trim(raw_title) <> ''
-),
-secs AS (
-  SELECT rec_id, dump_id, title, raw,
-         regexp_extract_all(raw, '(?:== Taxonavigation ==|==Taxonavigation==)[^()=]+', 0) AS nav,
-         regexp_extract_all(raw, '(?:== Name ==|==Name==)[^()=]+', 0) AS names
-  FROM acc
-),
-lk AS (
-  SELECT rec_id, dump_id, title,
-         list_filter(
-           list_transform(
-             list_concat(
-               flatten(list_transform(nav, lambda s: regexp_extract_all(s, '(?s)\[\[(.*?)\]\]', 1))),
-               flatten(list_transform(range(len(names)), lambda i: CASE WHEN len(nav) > 0 THEN regexp_extract_all(nav[-1], '(?s)\[\[(.*?)\]\]', 1) ELSE regexp_extract_all(raw, '(?s)\[\[(.*?)\]\]', 1) END))),
-             lambda x: replace(replace(x, ' ', '_'), ':', '_')),
-           lambda x: x <> '') AS links
-  FROM secs
-),
+WITH RECURSIVE
+{shared/accepted_records}
+{shared/record_links}
 pages AS (
   SELECT title AS id, count(*) AS n_records FROM lk GROUP BY title
 ),

@@ -1 +1 @@
-SELECT rec_id FROM wiki_records WHERE regexp_matches(raw, '[Tt][Aa][Xx][Oo][Nn][Aa][Vv][Ii][Gg][Aa][Tt][Ii][Oo][Nn]')
+SELECT rec_id FROM wiki_records WHERE contains(translate(raw, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'taxonavigation')

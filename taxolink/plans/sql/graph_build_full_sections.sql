@@ -1,17 +1,5 @@
-WITH rec AS (
-  SELECT rec_id, dump_id, rev_ts, raw,
-         coalesce(regexp_extract_all(raw, '(?s)<title>(.*?)</title>', 1)[-1], '') AS raw_title
-  FROM wiki_records
-),
-acc AS (
-  SELECT rec_id, dump_id, rev_ts, raw, trim(raw_title) AS title
-  FROM rec
-  WHERE NOT regexp_matches(raw, '[^\x00-\x7F]')
-    AND regexp_matches(raw, '[Tt][Aa][Xx][Oo][Nn][Aa][Vv][Ii][Gg][Aa][Tt][Ii][Oo][Nn]')
-    AND NOT contains(raw_title, 'Category:')
-    AND NOT contains(raw_title, 'Template:')
-    AND trim(raw_title) <> ''
-),
+WITH
+{shared/accepted_records}
 secs AS (
   SELECT rec_id, dump_id, title, raw,
          regexp_extract_all(raw, '(?:== Taxonavigation ==|==Taxonavigation==)(?:[^\n]|\n+[^=\n])*', 0) AS nav,

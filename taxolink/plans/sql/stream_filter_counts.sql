@@ -7,7 +7,7 @@ acc AS (
   SELECT rec_id, dump_id, rev_ts, raw, trim(raw_title) AS title
   FROM rec
   WHERE NOT regexp_matches(raw, '[^\x00-\x7F]')
-    AND regexp_matches(raw, '[Tt][Aa][Xx][Oo][Nn][Aa][Vv][Ii][Gg][Aa][Tt][Ii][Oo][Nn]')
+    AND contains(translate(raw, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), 'taxonavigation')
     AND NOT contains(raw_title, 'Category:')
     AND NOT contains(raw_title, 'Template:')
     AND trim(raw_title) <> ''

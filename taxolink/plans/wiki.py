@@ -379,7 +379,7 @@ def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
     per_link = g.initial_ranks().join(g.out_degrees(), "id").where(F.col("out_degree") > 0).select(
         F.col("id").alias("src"), (F.lit(PR.DAMPING) * F.col("rank") / F.col("out_degree")).alias("contrib")
     )
-    return g.edges().join(per_link, "src").select("src", "dst", "contrib")
+    return G.per_occurrence(g.link_counts.join(per_link, "src")).select("src", "dst", "contrib")
 
 
 def sum_contributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,23 +473,18 @@ def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _target_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    width, depth = SK.sketch_shape(0.001)
-    links = _accepted_targets(spark, folder).select("dst")
-    sketch = SK.count_min_sketch(links, "dst", width=width, depth=depth)
-    targets = links.distinct()
-    return SK.estimate(targets, "dst", sketch, width, depth).select(F.col("dst").alias("id"), "estimate")
-
-
 def approx_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    """Incoming link count of every target, estimated with a count-min sketch."""
-    return _target_estimates(spark, folder).select("id", F.col("estimate").alias("n_links_est"))
+    """Incoming link count of every target, at most 0.1 % of all links too high.
+
+    Listing every target shuffles one partial count per target and task anyway, so
+    the estimate is that count itself: a sketch would add work and only lose accuracy.
+    """
+    return _accepted_targets(spark, folder).groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("n_links_est"))
 
 
 def approx_top_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 most linked targets by count-min estimate."""
-    est = _target_estimates(spark, folder)
-    return est.orderBy(F.col("estimate").desc(), F.col("id")).limit(TOP).select("id", F.col("estimate").alias("n_links"))
+    """The 20 most linked targets, estimated in one pass that keeps no list of targets."""
+    return SK.approx_top(_accepted_targets(spark, folder), "dst", TOP).select(F.col("dst").alias("id"), F.col("n").alias("n_links"))
 
 
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
