@@ -144,6 +144,40 @@ def test_repeated_passages_keep_the_first_copy(spark):
     assert found[2]["removed"] == [0, 1, 2]
 
 
+def test_repeated_passages_go_wherever_their_sentences_begin_and_end(spark):
+    word = lambda i: f"w{i}é"
+    one = " ".join(map(word, range(50)))
+    two = " ".join(map(word, range(100, 130))) + ". " + " ".join(map(word, range(130, 150)))
+    short = " ".join(map(word, range(200, 249)))
+    rows = [(1, f"It began so: {one} and went on. Then {two} too. Also {short} of it."), (2, f"Own start {one} own end."), (3, f"{two} is\nknown."), (4, f"Only {short} here.")]
+    found = by_id(repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i]["text"] for i in (1, 2, 3, 4)] == [rows[0][1], "Own start own end.", "is\nknown.", rows[3][1]]
+    assert [found[i]["removed"] for i in (1, 2, 3, 4)] == [[], [0], [0, 1], []]
+
+
+def test_repeated_passages_match_a_search_of_all_runs(docs):
+    """Each text is split into its words with the white space behind them."""
+    size, seen, gone = repeated_spans.PASSAGE, {}, {}
+    rows = {r["doc_id"]: r["text"] for r in docs.orderBy("doc_id").collect()}
+    for i, text in rows.items():
+        parts = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", text or "")
+        w, gone[i] = [words(p)[0] for p in parts], set()
+        sentences = re.split(r"(?<=[.!?][\x20\x09-\x0D])|(?<=\n)", text or "")
+        starts = np.cumsum([0] + [len(words(x)) for x in sentences])
+        runs = [(k, k + size) for k in range(len(w) - size + 1)]
+        for k in range(len(sentences) - 2):
+            end = next((e for e in range(k + 3, len(sentences) + 1) if sum(map(len, sentences[k:e])) >= 40), None)
+            if end and starts[k] < starts[end]:
+                runs.append((int(starts[k]), int(starts[end])))
+        for start, end in sorted(runs):
+            if seen.setdefault(tuple(w[start:end]), (i, start)) != (i, start):
+                gone[i] |= set(range(start, end))
+        lead = (text or "")[: len(text or "") - len("".join(parts))]
+        rows[i] = text and lead + "".join(p for k, p in enumerate(parts) if k not in gone[i])
+    assert any(gone.values())
+    assert {i: r["text"] for i, r in by_id(repeated_spans.without_repeats(docs)).items()} == rows
+
+
 @needs_tokenizers
 def test_packing_places_every_id_once(docs):
     from tokenizers import Tokenizer
