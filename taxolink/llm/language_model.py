@@ -1,9 +1,9 @@
 """Katz backoff model over word pairs, trained and evaluated as Spark jobs.
 
-Words are classes: each of the ``VOCABULARY`` most frequent words is its own, and
-all others share one class, within which a word has its share of the smoothed word
-counts.  So the tables per class have a fixed size, while words and pairs are
-counted over the whole corpus.
+Words are classes: each word seen in training is its own, named by a 64-bit hash, and
+all unseen words share one.  A caller can limit the vocabulary; the words outside it
+then share that class too, within which a word has its share of the smoothed word
+counts.  No table is held whole by a task, so all of them can grow with the corpus.
 
 A seen pair has its count, discounted after Good and Turing; what the discounts
 free goes to the unseen successors of the same word in proportion to their
@@ -18,12 +18,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxolink.llm.common import ascii_lower, split_words, stored
 
-VOCABULARY = 100_000
 #: Class of all words outside the vocabulary.
 RARE = 0
 #: White space cannot be a word.
@@ -36,10 +35,10 @@ DISCOUNTED = 5
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The model's tables and totals; ``words`` and ``pairs`` grow with the corpus, the others do not."""
+    """The model's tables and totals."""
 
     words: DataFrame  # word, count
-    classes: DataFrame  # word, class, count: the vocabulary
+    vocabulary: DataFrame | None  # word, class: the words with a class of their own, if they are limited
     pairs: DataFrame | None  # before, after, share: log10 of the discounted share of each seen pair
     lower: DataFrame | None  # class, lower: log10 probability regardless of the word before
     backoff: DataFrame | None  # class, weight: log10 of the backoff weight
@@ -57,14 +56,19 @@ def _tokens(text: Column) -> Column:
     return F.concat(split_words(ascii_lower(text)), F.array(F.lit(END)))
 
 
-def _pairs(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def _class(word: str) -> Column:
+    return F.xxhash64(word)
+
+
+def _pairs(docs: DataFrame, vocabulary: DataFrame | None) -> DataFrame:
     """Classes of every token and the one before it: doc_id, before, after."""
     tokens = docs.select("doc_id", _tokens(F.col("text")).alias("tokens"))
     steps = F.arrays_zip(F.concat(F.array(F.lit(END)), F.slice("tokens", 1, F.size("tokens") - 1)).alias("b"), F.col("tokens").alias("a"))
     rows = tokens.select("doc_id", F.explode(steps).alias("s")).select("doc_id", F.col("s.b").alias("b"), F.col("s.a").alias("a"))
-    # The vocabulary has VOCABULARY rows at most.
-    before = F.broadcast(classes.select(F.col("word").alias("b"), F.col("class").alias("before")))
-    after = F.broadcast(classes.select(F.col("word").alias("a"), F.col("class").alias("after")))
+    if vocabulary is None:
+        return rows.select("doc_id", _class("b").alias("before"), _class("a").alias("after"))
+    before = vocabulary.select(F.col("word").alias("b"), F.col("class").alias("before"))
+    after = vocabulary.select(F.col("word").alias("a"), F.col("class").alias("after"))
     return (
         rows.join(before, "b", "left")
         .join(after, "a", "left")
@@ -89,23 +93,26 @@ def discounts(counts_of_counts: dict[int, int]) -> dict[int, float]:
     return factors
 
 
-def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> KatzModel:
-    """Learn from all rows of ``docs`` (doc_id, text)."""
+def train(docs: DataFrame, vocabulary: int | None = None) -> KatzModel:
+    """Learn from all rows of ``docs`` (doc_id, text).
+
+    With ``vocabulary``, only so many of the most frequent words have pairs of their own.
+    """
     words = docs.select(F.explode(_tokens(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("count"))
     words = stored(words, "word_counts")
     distinct, tokens = words.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    # The limit bounds the rows that the ranking gathers in one task.
-    top = words.orderBy(F.desc("count"), "word").limit(vocabulary)
-    rank = F.row_number().over(Window.orderBy(F.desc("count"), "word"))
-    classes = stored(top.select("word", "count", rank.alias("class")), "vocabulary")
+    classes = words.select("word", _class("word").alias("class"), "count")
+    if vocabulary is not None:
+        classes = stored(classes.orderBy(F.desc("count"), "word").limit(vocabulary), "vocabulary")
     total = tokens + SMOOTHING * (distinct + 1)
     known = classes.agg(F.coalesce(F.sum(F.col("count") + SMOOTHING), F.lit(0.0))).first()[0]
     rare = math.log10(max(total - known, SMOOTHING) / total)
-    model = KatzModel(words, classes, None, None, None, tokens, distinct, rare)
-    others = docs.sparkSession.createDataFrame([(RARE, rare)], "class int, lower double")
+    limited = None if vocabulary is None else classes.select("word", "class")
+    model = KatzModel(words, limited, None, None, None, tokens, distinct, rare)
+    others = docs.sparkSession.createDataFrame([(RARE, rare)], "class long, lower double")
     lower = stored(classes.select("class", model.smoothed(F.col("count")).alias("lower")).union(others), "lower_order")
 
-    counts = stored(_pairs(docs, classes).groupBy("before", "after").agg(F.count("*").alias("n")), "pair_counts")
+    counts = stored(_pairs(docs, limited).groupBy("before", "after").agg(F.count("*").alias("n")), "pair_counts")
     small = counts.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
     factor = F.lit(1.0)
     for r, value in discounts({row["n"]: row["count"] for row in small}).items():
@@ -113,9 +120,9 @@ def train(docs: DataFrame, vocabulary: int = VOCABULARY) -> KatzModel:
     contexts = stored(counts.groupBy("before").agg(F.sum("n").alias("total")), "context_totals")
     # One is added to a word's total, so that something is left for unseen successors when all its counts are large.
     share = factor * F.col("n") / (F.col("total") + 1)
-    shares = counts.join(F.broadcast(contexts), "before").select("before", "after", share.alias("share"))
+    shares = counts.join(contexts, "before").select("before", "after", share.alias("share"))
     weights = (
-        shares.join(F.broadcast(lower.withColumnRenamed("class", "after")), "after")
+        shares.join(lower.withColumnRenamed("class", "after"), "after")
         .groupBy("before")
         .agg((1 - F.sum("share")).alias("free"), (1 - F.sum(F.pow(F.lit(10.0), "lower"))).alias("unseen"))
         .select(F.col("before").alias("class"), F.log10(F.col("free") / F.greatest("unseen", F.lit(1e-12))).alias("weight"))
@@ -132,31 +139,34 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     that repeat a doc_id are scored together.
     """
     words = docs.select("doc_id", F.explode(_tokens(F.col("text"))).alias("word"))
-    frequent = words.join(F.broadcast(model.classes.select("word", "count")), "word", "left")
-    rare = frequent.filter("count is null").drop("count").join(model.words, "word", "left")
-    none = F.lit(0.0)
-    smoothed = model.smoothed(F.coalesce("count", F.lit(0)))
-    known = (F.coalesce("count", F.lit(0)) > 0).cast("long")
-    one = F.lit(1).cast("long")
-    by_word = frequent.filter("count is not null").select("doc_id", one, known, smoothed, none)
+    none, zero = F.lit(0.0), F.lit(0).cast("long")
+    counted = words.groupBy("doc_id", "word").agg(F.count("*").alias("n")).join(model.words, "word", "left")
     # Within the class of rare words a word has its part of the smoothed counts.
-    by_rare_word = rare.select("doc_id", one, known, smoothed, smoothed - model.rare)
-
-    before = F.broadcast(model.backoff.select(F.col("class").alias("before"), "weight"))
-    after = F.broadcast(model.lower.select(F.col("class").alias("after"), "lower"))
+    within = none
+    if model.vocabulary is not None:
+        counted = counted.join(model.vocabulary, "word", "left")
+        within = F.when(F.col("class").isNull(), model.smoothed(F.coalesce("count", zero)) - model.rare).otherwise(none)
+    known = F.when(F.col("count") > 0, F.col("n")).otherwise(zero)
+    terms = counted.select("doc_id", "n", known, F.col("n") * model.smoothed(F.coalesce("count", zero)), F.col("n") * within)
+
+    # Seen pairs are summed by document at once; only unseen ones are looked up further.
+    unseen = F.col("share").isNull()
+    pairs = (
+        _pairs(docs, model.vocabulary)
+        .join(model.pairs, ["before", "after"], "left")
+        .groupBy("doc_id", F.when(unseen, F.col("before")).alias("before"), F.when(unseen, F.col("after")).alias("after"))
+        .agg(F.sum("share").alias("share"), F.count("*").alias("n"))
+    )
     # An unseen pair backs off to the word alone, at the weight of the word before it.
-    backed_off = F.coalesce("weight", none) + F.col("lower")
+    backed_off = F.col("n") * (F.coalesce("weight", none) + F.coalesce("lower", F.lit(model.rare)))
     by_pair = (
-        _pairs(docs, model.classes)
-        .join(model.pairs, ["before", "after"], "left")
-        .join(before, "before", "left")
-        .join(after, "after")
-        .select("doc_id", F.lit(0).cast("long"), F.lit(0).cast("long"), none, F.coalesce("share", backed_off))
+        pairs.join(model.backoff.withColumnRenamed("class", "before"), "before", "left")
+        .join(model.lower.withColumnRenamed("class", "after"), "after", "left")
+        .select("doc_id", zero, zero, none, F.coalesce("share", backed_off))
     )
     columns = ("doc_id", "n_tokens", "n_known", "base_score", "score")
-    terms = by_word.union(by_rare_word).toDF(*columns)
     sums = [F.sum(c).alias(c) for c in columns[1:]]
     # Pairs are summed on their own first; only one row per document is kept of them.
-    of_words = stored(terms.groupBy("doc_id").agg(*sums), "word_scores")
+    of_words = stored(terms.toDF(*columns).groupBy("doc_id").agg(*sums), "word_scores")
     of_pairs = stored(by_pair.toDF(*columns).groupBy("doc_id").agg(*sums), "pair_scores")
     return of_words.union(of_pairs).groupBy("doc_id").agg(*sums)

@@ -268,6 +268,19 @@ def test_language_model_sums_to_one_and_beats_word_counts(spark, docs):
     assert sum(r["score"] for r in found.values()) > sum(r["base_score"] for r in found.values())
 
 
+def test_language_model_keeps_pairs_of_every_word(spark):
+    """More words than any fixed vocabulary of 100,000 holds, the pairs under test among the rarest."""
+    common = spark.range(50_001).select("id", F.format_string("a%d b%d a%d b%d", "id", "id", "id", "id"))
+    rare = [(60_000 + i, f"y{i} z{i}") for i in range(3)]
+    docs = common.union(spark.createDataFrame(rare, "id long, text string")).toDF("doc_id", "text")
+    held_out = spark.createDataFrame([(1, "y0 z0"), (2, "y0 z1"), (3, "new z1")], "doc_id long, text string")
+    model = language_model.train(docs)
+    found = by_id(language_model.score(held_out, model))
+    assert model.pairs.count() == 4 * 50_001 + 3 * 3
+    assert found[1]["score"] > found[2]["score"] + 1
+    assert [found[i]["n_known"] for i in (1, 2, 3)] == [3, 3, 2]
+
+
 def test_toxicity_finds_words_and_misspellings_on_held_out_texts():
     """Insults here are stand-ins made up for the test."""
     rng = random.Random(5)
