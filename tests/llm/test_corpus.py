@@ -155,6 +155,13 @@ def test_repeated_passages_go_wherever_their_sentences_begin_and_end(spark):
     assert [found[i]["removed"] for i in (1, 2, 3, 4)] == [[], [0], [0, 1], []]
 
 
+def test_repeated_passages_of_short_lines_go(spark):
+    lines = "".join(f"Go {i}.\n" for i in range(20))
+    rows = [(1, "First.\n" + lines), (2, "Second.\n" + lines + "End of it.")]
+    found = by_id(repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert (found[1]["text"], found[2]["text"]) == (rows[0][1], "Second.\nEnd of it.")
+
+
 def test_repeated_passages_match_a_search_of_all_runs(docs):
     """Each text is split into its words with the white space behind them."""
     size, seen, gone = repeated_spans.PASSAGE, {}, {}
