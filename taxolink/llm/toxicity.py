@@ -28,6 +28,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 4
 #: Words of a passage.
 PASSAGE = 24
+#: Characters of a word; scripts without spaces join whole clauses.
+PIECE = 40
 STEPS = 60
 RATE = 0.1
 DECAY = 0.03
@@ -43,13 +45,17 @@ _WORDS = re.compile(r"\w+")
 
 def subwords(word: str) -> list[int]:
     """Buckets of the word and its n-grams of 3 to 5 characters, ends marked."""
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     grams = {marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)} | {marked}
     return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in sorted(grams)]
 
 
 def text_words(text: str | None) -> list[str]:
-    return _WORDS.findall((text or "").lower())
+    """The words of a text; longer ones than ``PIECE`` in pieces that share four characters, so that no n-gram is lost."""
+    words = _WORDS.findall((text or "").lower())
+    if max(map(len, words), default=0) <= PIECE:
+        return words
+    return [w[i : i + PIECE] for w in words for i in range(0, max(len(w) - 4, 1), PIECE - 4)]
 
 
 @dataclass

@@ -302,6 +302,17 @@ def test_toxicity_finds_words_and_misspellings_on_held_out_texts():
     assert ((0 <= scorer.score([None, "", "a"])) & (scorer.score([None, "", "a"]) <= 1)).all()
 
 
+def test_toxicity_reads_long_words_to_their_end():
+    word = "".join(chr(0x4E00 + i) for i in range(203))
+    for length in (1, 4, 5, 39, 40, 41, 44, 45, 76, 77, 203):
+        pieces = toxicity.text_words(f"a {word[:length]} b")
+        assert (pieces[0], pieces[-1]) == ("a", "b")
+        assert max(map(len, pieces)) <= toxicity.PIECE
+        size = min(length, 5)
+        assert {word[i : i + size] for i in range(length - size + 1)} == {p[i : i + size] for p in pieces[1:-1] for i in range(len(p) - size + 1)}
+        assert length > 40 or pieces[1:-1] == [word[:length]]
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "page " * (i % 50)) for i in range(300)] + [(7, None, None)], "page_id long, url string, html string")
     index = warc.file_index(pages, 100)
