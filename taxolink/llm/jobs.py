@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from taxolink.llm import (
     decontaminate,
+    divergence,
     language_model,
+    main_text,
     packing,
     quality,
     repeated_spans,
@@ -106,3 +108,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         decontaminate.is_contaminated().alias("contaminated"),
     )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that mark each of them."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
