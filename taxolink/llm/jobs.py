@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from taxolink.llm import (
     decontaminate,
     divergence,
+    filter_audit,
     language_model,
     main_text,
     packing,
@@ -115,6 +116,12 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     return divergence.source_divergence(table(spark, folder, "documents"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language in every order."""
+    path = f"{folder.rstrip('/')}/documents.parquet"
+    return filter_audit.filter_interactions(filter_audit.count_masks(spark, path, table(spark, folder, "labels")))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = table(spark, folder, "pages").select("page_id", "url", "html")

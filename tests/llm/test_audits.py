@@ -3,11 +3,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import pandas as pd
 import pytest
 
-from taxolink.llm import divergence
+from taxolink.llm import divergence, filter_audit
 from taxolink.llm.main_text import extract_main_text, main_text
 
 TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -133,3 +134,69 @@ def test_main_text_of_a_table(spark):
     texts = sorted((r["page_id"] or 0, r["text"], r["n_chars"]) for r in found.collect())
     assert texts == [(0, "ä", 1), (1, PAGES["semantic"][1], len(PAGES["semantic"][1])), (2, "", 0), (2, "", 0)]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+FILTERS = "ABCDE"
+
+
+def plain_interactions(rows, quality, toxic):
+    """Every order applied to every document, one after the other."""
+    failed = []
+    for r in rows:
+        text = r["text"] or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        key = lambda x: 2**63 - 1 if x["doc_id"] is None else x["doc_id"]
+        failed.append(
+            {
+                "A": len(found) < 100,
+                "B": 100 * len(set(found)) < 80 * len(found),
+                "C": 100 * len(re.findall("[A-Z]", text)) > 10 * len(text),
+                "D": bool(re.search(r"[#$%&*|]", text)),
+                "E": any((x["text"] or "") == text and key(x) < key(r) for x in rows),
+            }
+        )
+    out = {}
+    for part in {r["lang"] or "" for r in rows}:
+        own = [(r["doc_id"], f) for r, f in zip(rows, failed) if (r["lang"] or "") == part]
+        shapley = Counter()
+        for order in permutations(FILTERS):
+            left = own
+            for step, letter in enumerate(order, 1):
+                gone = [d for d in left if d[1][letter]]
+                fails = sum(f[letter] for _, f in own)
+                left = [d for d in left if not d[1][letter]]
+                only = sum(f[letter] and sum(f.values()) == 1 for _, f in own)
+                lost = [sum(i in marked for i, _ in gone) for marked in (quality, toxic)]
+                out[part, "".join(order), step] = (len(left), len(gone), fails - len(gone), only, *lost)
+                shapley[letter] += len(gone)
+        for (p, order, step), counts in out.items():
+            if p == part:
+                out[p, order, step] = (*counts, shapley[order[step - 1]])
+    return out
+
+
+def test_filter_orders_match_plain_filters(spark, scratch):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(300)] + ["ABC", "DEF", "x$", "y|"]
+    made = [" ".join(rng.choices(words[: rng.choice([40, 300, 304])], k=rng.choice([3, 90, 100, 130]))) for _ in range(40)]
+    made += [None, "", " ", "A" * 50_000, "A" * 50_000]
+    ids = rng.sample(range(500), 150)
+    rows = [(i, rng.choice(made), rng.choice(["en", "de", None]), "word") for i in ids]
+    rows += [(None, made[0], "en", None), (None, made[0], "de", None), rows[4], rows[4], (ids[5], rows[5][1], "fr", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, mask string")
+    docs.repartition(6).write.parquet(f"{scratch}/documents.parquet")
+    marks = [(i, rng.choice([0, 1, None]), rng.choice([0, 1])) for i in ids[:80]] + [(None, 1, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, quality int, toxic int")
+    chosen = lambda c: {m[0] for m in marks if m[c] == 1 and m[0] is not None}
+    masks = filter_audit.count_masks(spark, f"{scratch}/documents.parquet", labels, batches=3)
+    found = {(r["part"], r["filter_order"], r["step"]): r for r in filter_audit.filter_interactions(masks).collect()}
+    names = ["kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]
+    expected = plain_interactions(docs.collect(), chosen(1), chosen(2))
+    assert {k: tuple(r[n] for n in names) for k, r in found.items()} == expected
+
+
+def test_filter_orders_of_no_documents(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    masks = filter_audit.count_masks(spark, f"{scratch}/documents.parquet", labels)
+    assert filter_audit.filter_interactions(masks).count() == 0
