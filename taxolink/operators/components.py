@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxolink.session import work_dir
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from taxolink.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     component's size, and every round is a minimum per node and a join.
     """
     a, b = links.columns[:2]
-    edges = _stored(
+    edges = stored(
         links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).filter("high <> low").distinct(), "links"
     )
     while True:
@@ -38,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .union(lower.select("high", F.col("root").alias("low")))
             .distinct()
         )
-        after = _stored(small, "links")
+        after = stored(small, "links")
         mark = [F.count("*"), F.bit_xor(F.xxhash64("high", "low"))]
         done = edges.agg(*mark).first() == after.agg(*mark).first()
         edges = after

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxolink.functions import patterns as P
@@ -131,12 +131,12 @@ class LinkGraph:
         """(*by, src, dst, c, w) with w = c / out-degree of src.
 
         The out-degree counts every non-empty link, including links to
-        targets that are no page, so score sent there is lost.  The window
-        shuffles the distinct edges by source once; the result is hash
-        partitioned by (*by, src), the layout the score iteration joins on.
+        targets that are no page, so score sent there is lost.  It comes from
+        partial sums and a join, so the edges of a page with very many links
+        need not meet in one task.
         """
-        per_src = Window.partitionBy(*self._keys("src"))
-        return self.link_counts.withColumn("w", F.col("c") / F.sum("c").over(per_src))
+        deg = self.link_counts.groupBy(*self._keys("src")).agg(F.sum("c").alias("_deg"))
+        return self.link_counts.join(deg, self._keys("src")).withColumn("w", F.col("c") / F.col("_deg")).drop("_deg")
 
     def in_degrees(self) -> DataFrame:
         """(*by, id, n_links, n_sources, is_page) for every link target."""

@@ -23,27 +23,37 @@ absorbs heavily linked targets, and that exchange of partial sums is the one
 shuffle of a round.  The sums are joined to the page table, which adds the
 base term once per page and drops targets outside P.
 
+A page whose edges would fill more than an even share of a partition is a hub.
+There are at most as many hubs as partitions.  Their edges are dealt into parts
+that lie in different partitions, and a hub's score is sent to each of its
+parts.  Graphs without hubs keep the plan above.
+
 Lineage is cut every ``checkpoint_every`` rounds with a reliable checkpoint in
 the session's checkpoint folder, so a lost executor costs at most that many
 rounds of recomputation and the plan stays small.  With ``state_dir`` every
 round is also written out as ``round=t``, replacing what an earlier run left
-there.  A later call with ``resume`` continues from the last finished round,
-provided that the rounds were stored from the same graph.
+there.  Each stored round carries a mark of its graph and parameters.  A later
+call with ``resume`` continues from the last round in a row that has the mark of
+the graph at hand, so it never picks up rounds that an earlier run over another
+graph left behind.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxolink.session import checkpoint_dir, fixed_layout_execution, numbered_folders, shuffle_partitions
+from taxolink.session import checkpoint_dir, fixed_layout_execution, numbered_folders, replanning, shuffle_partitions
 
 DAMPING = 0.85
 BASE = 7.5e-7
 ROUNDS = 50
+#: Edges that a page may have before it can be a hub.
+HUB_EDGES = 10_000
 
 
 def contributions(edges: DataFrame, ranks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -63,15 +73,22 @@ def step(
     damping: float = DAMPING,
     base: float = BASE,
     by: tuple[str, ...] = (),
+    hubs: DataFrame | None = None,
 ) -> DataFrame:
     """One round for the pages of ``pages``: (*by, id, rank).
 
-    ``ranks`` is (*by, id, rank).  Written with few DataFrame calls, as the
+    ``ranks`` is (*by, id, rank).  With ``hubs``, (*by, src, parts), edges have
+    the ``part`` they lie in.  Written with few DataFrame calls, as the
     driver builds one round per call and each call analyses the plan.
     """
     keys = [*by, "id"]
+    sent, meet = ranks.withColumnRenamed("id", "src"), [*by, "src"]
+    if hubs is not None:
+        last = F.coalesce(F.col("parts"), F.lit(1)) - 1
+        sent = sent.join(F.broadcast(hubs), meet, "left").select(*meet, "rank", F.explode(F.sequence(F.lit(0), last)).alias("part"))
+        meet = [*meet, "part"]
     s = (
-        edges.join(ranks.withColumnRenamed("id", "src"), [*by, "src"])
+        edges.join(sent, meet)
         .groupBy(*by, F.col("dst").alias("id"))
         .agg((F.lit(damping) * F.sum(F.col("rank") * F.col("w"))).alias("s"))
     )
@@ -119,62 +136,87 @@ class Layout:
     edges: DataFrame  # (*by, src, dst, w), targets in pages only
     n: int
     by: tuple[str, ...]
+    hubs: DataFrame | None = None  # (*by, src, parts), at most n rows
 
     def release(self) -> None:
         self.pages.unpersist()
         self.edges.unpersist()
 
 
+def _hubs(edges: DataFrame, n: int, by: tuple[str, ...], hub_edges: int) -> DataFrame | None:
+    """(*by, src, parts) of the pages with more edges than an even share of ``n`` partitions."""
+    share = max(edges.count() // n, hub_edges)
+    per_page = edges.groupBy(*by, "src").agg(F.count(F.lit(1)).alias("n"))
+    hubs = per_page.where(F.col("n") > share).select(*by, "src", F.ceil(F.col("n") / share).cast("int").alias("parts")).checkpoint()
+    return None if hubs.isEmpty() else hubs
+
+
 def prepare(
     pages: DataFrame,
     edges: DataFrame,
     by: tuple[str, ...] = (),
     carry: tuple[str, ...] = (),
+    hub_edges: int = HUB_EDGES,
 ) -> Layout:
     """Prune edges to targets in P, checkpoint both tables and lay them out by id.
 
-    Columns named in ``carry`` are kept on both tables.
+    Columns named in ``carry`` are kept on both tables.  Pruning is planned
+    adaptively, so that a join on a very popular target can be split.
     """
     spark = pages.sparkSession
     checkpoint_dir(spark)
     keys = [*by, "id"]
-    page_ids = pages.select(*keys, *carry).checkpoint()
-    targets = page_ids.select(*by, F.col("id").alias("dst"))
-    kept = edges.select(*by, "src", "dst", "w", *carry).join(targets, [*by, "dst"], "left_semi").checkpoint()
     n = shuffle_partitions(spark)
+    with replanning(spark, True):
+        page_ids = pages.select(*keys, *carry).checkpoint()
+        targets = page_ids.select(*by, F.col("id").alias("dst"))
+        kept = edges.select(*by, "src", "dst", "w", *carry).join(targets, [*by, "dst"], "left_semi").checkpoint()
+        hubs = _hubs(kept, n, by, hub_edges)
     laid_pages = _partitioned(page_ids, n, keys).cache()
-    laid_edges = _partitioned(kept, n, [*by, "src"]).cache()
-    return Layout(laid_pages, laid_edges, n, tuple(by))
+    meet = [*by, "src"]
+    if hubs is not None:
+        part = F.pmod(F.xxhash64("dst"), F.coalesce(F.col("parts"), F.lit(1))).cast("int")
+        kept = kept.join(F.broadcast(hubs), meet, "left").withColumn("part", part).drop("parts")
+        meet = [*meet, "part"]
+    return Layout(laid_pages, _partitioned(kept, n, meet).cache(), n, tuple(by), hubs)
 
 
-def _graph_marks(nodes: DataFrame, edges: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """One row that tells graphs apart: counts and checksums of start scores and edges."""
-    marks = [F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("h")]
-    start = nodes.select(F.xxhash64(*by, "id", "rank").alias("h")).agg(*marks)
-    links = edges.select(F.xxhash64(*by, "src", "dst", "w").alias("h")).agg(*marks)
-    return start.crossJoin(links.toDF("n_edges", "h_edges"))
+def _graph_mark(nodes: DataFrame, edges: DataFrame, by: tuple[str, ...], damping: float, base: float) -> int:
+    """A number that tells runs apart: a checksum of start scores, edges and parameters."""
+    marks = [F.count(F.lit(1)), F.bit_xor("h")]
+    start = nodes.select(F.xxhash64(*by, "id", "rank").alias("h")).agg(*marks).first()
+    links = edges.select(F.xxhash64(*by, "src", "dst", "w").alias("h")).agg(*marks).first()
+    text = repr((*start, *links, damping, base))
+    return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8], "big", signed=True)
 
 
-def _finished_rounds(spark, state_dir: str, marks: DataFrame) -> int:
-    """Rounds that can be continued from; raises if they belong to another graph or have gaps."""
+def _finished_rounds(spark, state_dir: str, mark: int) -> int:
+    """Rounds in a row that a run with this mark has stored; raises if rounds are missing.
+
+    Also raises if the folder belongs to another graph and has no round of this one.
+    """
     done = [t for t in numbered_folders(spark, state_dir, "round") if t > 0]
     if not done:
         return 0
     if done != list(range(1, len(done) + 1)):
         raise ValueError(f"rounds are missing in {state_dir}: found {done}")
-    if spark.read.parquet(f"{state_dir}/_graph").collect() != marks.collect():
+    if spark.read.parquet(f"{state_dir}/_graph").first()["graph"] != mark:
         raise ValueError(f"the rounds in {state_dir} were stored from another graph")
-    return done[-1]
+    rounds = spark.read.schema("graph long, round int").parquet(state_dir).where(F.col("round") > 0)
+    other = rounds.where(~F.col("graph").eqNullSafe(F.lit(mark))).agg(F.min("round").alias("t")).first()["t"]
+    return done[-1] if other is None else other - 1
 
 
-def _write_round(ranks: DataFrame, state_dir: str, t: int, by: tuple[str, ...]) -> None:
+def _write_round(ranks: DataFrame, state_dir: str, t: int, by: tuple[str, ...], mark: int) -> None:
     """Store round ``t`` as its own partition folder, replacing only that round."""
-    ranks.select(*by, "id", "rank").write.mode("overwrite").parquet(f"{state_dir}/round={t}")
+    marked = ranks.select(*by, "id", "rank", F.lit(mark).cast("long").alias("graph"))
+    marked.write.mode("overwrite").parquet(f"{state_dir}/round={t}")
 
 
-def _write_rounds(rounds: list[tuple[int, DataFrame]], state_dir: str, by: tuple[str, ...]) -> None:
+def _write_rounds(rounds: list[tuple[int, DataFrame]], state_dir: str, by: tuple[str, ...], mark: int) -> None:
     """Store several rounds in one job, replacing only those rounds' folders."""
-    parts = [r.select(*by, "id", "rank", F.lit(t).cast("int").alias("round")) for t, r in rounds]
+    columns = [*by, "id", "rank", F.lit(mark).cast("long").alias("graph")]
+    parts = [r.select(*columns, F.lit(t).cast("int").alias("round")) for t, r in rounds]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -212,8 +254,8 @@ def _iterate(
     as a checkpointed table.  With ``state_dir``, round t is stored under
     ``round=t``, replacing a round stored there before; rounds beyond
     ``iterations`` stay and are for the reader to leave out.  With ``resume``
-    the run continues from the greatest stored round, and raises if rounds
-    are missing or come from another graph.  ``store_every`` > 1 stores that
+    the run continues from the last round stored from this graph, and raises
+    if rounds are missing or all come from another graph.  ``store_every`` > 1 stores that
     many rounds per write, trading restart granularity for fewer jobs.
     Any failed round raises.
     """
@@ -225,18 +267,19 @@ def _iterate(
     start = 0
     ranks = nodes.select(*keys, "rank")
     if state_dir is not None:
-        marks = _graph_marks(nodes, edges, by)
-        start = min(_finished_rounds(spark, state_dir, marks), iterations) if resume else 0
+        mark = _graph_mark(nodes, edges, by, damping, base)
+        start = min(_finished_rounds(spark, state_dir, mark), iterations) if resume else 0
         if start:
             ranks = read_round(spark, state_dir, start, by)
         else:
-            marks.write.mode("overwrite").parquet(f"{state_dir}/_graph")
+            owner = spark.range(1).select(F.lit(mark).cast("long").alias("graph"))
+            owner.write.mode("overwrite").parquet(f"{state_dir}/_graph")
             if keep_round_zero:
-                _write_round(ranks, state_dir, 0, by)
+                _write_round(ranks, state_dir, 0, by, mark)
     ranks = _partitioned(ranks, lay.n, keys).checkpoint()
     pending: list[tuple[int, DataFrame]] = []
     for t in range(start + 1, iterations + 1):
-        ranks = step(lay.pages, lay.edges, ranks, damping, base, by)
+        ranks = step(lay.pages, lay.edges, ranks, damping, base, by, lay.hubs)
         if state_dir is None:
             if t % checkpoint_every == 0 or t == iterations:
                 ranks = ranks.checkpoint()
@@ -246,9 +289,9 @@ def _iterate(
         pending.append((t, ranks))
         if len(pending) >= store_every or t == iterations:
             if len(pending) == 1:
-                _write_round(ranks, state_dir, t, by)
+                _write_round(ranks, state_dir, t, by, mark)
             else:
-                _write_rounds(pending, state_dir, by)
+                _write_rounds(pending, state_dir, by, mark)
             pending = []
     if own_layout:
         lay.release()
@@ -285,7 +328,7 @@ def _iterate_staggered(
             joining = init.where(F.col("_start") == t - 1).select(*keys, "rank")
             ranks = joining if ranks is None else ranks.unionByName(joining)
         active = F.col("_start") < t
-        ranks = step(lay.pages.where(active), lay.edges.where(active), ranks, damping, base, by)
+        ranks = step(lay.pages.where(active), lay.edges.where(active), ranks, damping, base, by, lay.hubs)
         if t % checkpoint_every == 0 or t == total:
             ranks = ranks.checkpoint()
     finished = init.where(F.col("_start") == total).select(*keys, "rank")
@@ -319,7 +362,7 @@ def _iterate_to_fixed_point(
     n = max(pages.count(), 1)
     rounds = math.ceil(math.log(n / ((1.0 - damping) * tolerance)) / -math.log(damping))
     for t in range(1, rounds + 1):
-        ranks = step(pages, e, ranks, damping, base, by)
+        ranks = step(pages, e, ranks, damping, base, by, lay.hubs)
         if t % checkpoint_every == 0 or t == rounds:
             ranks = ranks.checkpoint()
     lay.release()

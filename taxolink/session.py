@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -33,6 +33,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/taxolink/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of job ``name`` and read again, which cuts its lineage."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used for explicit partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -61,17 +68,22 @@ def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
 
 
 @contextmanager
-def fixed_layout_execution(spark: SparkSession):
-    """Run a block with adaptive query execution off, restoring the setting after.
-
-    For loops over tables whose partitioning the job lays out itself: there
-    adaptive re-planning cannot change a join or a partition count, yet it
-    re-optimises the remaining plan after every stage of every round.
-    """
+def replanning(spark: SparkSession, enabled: bool):
+    """Run a block with adaptive query execution on or off, restoring the setting after."""
     key = "spark.sql.adaptive.enabled"
     before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    spark.conf.set(key, str(enabled).lower())
     try:
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def fixed_layout_execution(spark: SparkSession):
+    """Run a block with adaptive query execution off.
+
+    For loops over tables whose partitioning the job lays out itself: there
+    adaptive re-planning cannot change a join or a partition count, yet it
+    re-optimises the remaining plan after every stage of every round.
+    """
+    return replanning(spark, False)

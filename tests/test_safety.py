@@ -51,6 +51,37 @@ def test_resuming_refuses_other_graphs_and_gaps(spark, scratch):
         PR.iterate(nodes, edges, 6, state_dir=kept, resume=True)
 
 
+def test_resuming_skips_rounds_that_another_graph_left(spark, scratch):
+    def graph(*ids):
+        nodes = spark.createDataFrame([(i, 0.1) for i in ids], "id string, rank double")
+        ring = [(a, b, 1.0) for a, b in zip(ids, ids[1:] + ids[:1])]
+        return nodes, spark.createDataFrame(ring, "src string, dst string, w double")
+
+    state = f"{scratch}/rounds"
+    PR.iterate(*graph("a", "b"), 5, state_dir=state)
+    PR.iterate(*graph("x", "y", "z"), 2, state_dir=state)  # a rerun on another graph that stopped early
+    resumed = PR.iterate(*graph("x", "y", "z"), 5, state_dir=state, resume=True)
+    expected = {r["id"]: r["rank"] for r in PR.iterate(*graph("x", "y", "z"), 5).collect()}
+    assert {r["id"]: r["rank"] for r in resumed.collect()} == pytest.approx(expected)
+    assert {r["id"] for r in PR.read_round(spark, state, 3).collect()} == {"x", "y", "z"}
+
+
+def test_hub_edges_are_spread_and_scores_unchanged(spark):
+    rng = random.Random(4)
+    pages = [f"p{i}" for i in range(400)]
+    edges = [("p0", p, 1 / 400) for p in pages] + [(rng.choice(pages[1:]), rng.choice(pages), 0.5) for _ in range(400)]
+    nodes = spark.createDataFrame([(p, 0.1) for p in pages], "id string, rank double")
+    table = spark.createDataFrame(sorted(set(edges)), "src string, dst string, w double")
+    split = PR.prepare(nodes, table, hub_edges=10)
+    assert [r["src"] for r in split.hubs.collect()] == ["p0"]
+    sizes = [len(rows) for rows in split.edges.rdd.glom().collect()]
+    assert max(sizes) < 0.4 * sum(sizes)
+    whole = PR.prepare(nodes, table)
+    assert whole.hubs is None
+    after = [{r["id"]: r["rank"] for r in PR.iterate(nodes, table, 7, layout=lay).collect()} for lay in (split, whole)]
+    assert after[0] == pytest.approx(after[1]) and len(after[0]) == 400
+
+
 def test_stopped_text_write_can_be_continued(spark, scratch, two_dumps):
     out = f"{scratch}/rounds"
     expected = {r["id"]: r["rank"] for r in wiki.pagerank_rounds(spark, two_dumps[0], out).collect()}
