@@ -14,6 +14,9 @@ TITLE = r"(?s)<title>(.*?)</title>"
 # Wiki link body: the text between "[[" and the nearest following "]]".
 LINK = r"(?s)\[\[(.*?)\]\]"
 
+# Target of a redirect page: the title attribute of its first redirect element.
+REDIRECT = r'<redirect title="([^"]*)"'
+
 # Navigation keyword, matched with ASCII-only case folding (Java's default
 # for (?i)), anywhere in the record.
 KEYWORD = "taxonavigation"

@@ -16,6 +16,7 @@ from taxolink.functions import text as T
 from taxolink.operators import graph as G
 from taxolink.operators import pagerank as PR
 from taxolink.operators import records as R
+from taxolink.operators import redirects as RD
 from taxolink.operators import ranking as RK
 from taxolink.operators import sketches as SK
 from taxolink.operators.components import connected_components
@@ -182,6 +183,12 @@ def graph_build_own_name_links(spark: SparkSession, folder: str) -> DataFrame:
     return _graph_rows(link_graph(spark, folder, name_links="own"))
 
 
+def redirect_resolved_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph with every link to a redirect page followed to the page it finally points to."""
+    redirects = RD.read_redirects(tables.redirect_records(spark, folder))
+    return _graph_rows(RD.resolve_links(link_graph(spark, folder), redirects))
+
+
 def build_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """One sorted link list per accepted title, repeats kept."""
     return link_graph(spark, folder).graph().select("id", "links")

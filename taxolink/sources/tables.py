@@ -38,3 +38,11 @@ def matrix_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def hidden_titles(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "hidden_titles").select("title")
+
+
+def chain_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "chain_lines").select("chain_id", "operand", "line")
+
+
+def redirect_records(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "redirect_records").select("rec_id", "dump_id", "raw")

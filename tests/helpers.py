@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("wiki_records", "dump_lines", "rank_state", "matrix_problems", "matrix_lines", "hidden_titles")
+TABLES = ("wiki_records", "dump_lines", "rank_state", "matrix_problems", "matrix_lines", "hidden_titles", "redirect_records", "chain_lines")
 
 
 def data_root() -> Path:
