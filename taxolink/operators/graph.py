@@ -118,6 +118,11 @@ class LinkGraph:
         """(*by, src, dst): one row per link occurrence, parallel edges and self-loops kept."""
         return per_occurrence(self.link_counts).select(*self._keys("src", "dst"))
 
+    def page_links(self) -> DataFrame:
+        """(*by, src, dst, c): link counts without targets that have no page."""
+        pages = self.pages.select(*self._keys("id")).withColumnRenamed("id", "dst")
+        return self.link_counts.join(pages, self._keys("dst"), "left_semi").select(*self._keys("src", "dst"), "c")
+
     def out_degrees(self) -> DataFrame:
         """(*by, id, out_degree) for every page; 0 for a page without links."""
         deg = self.link_counts.groupBy(*self._keys("src")).agg(F.sum("c").alias("out_degree"))

@@ -369,6 +369,47 @@ def _iterate_to_fixed_point(
     return ranks, rounds
 
 
+def _rounds_within(distance: float, damping: float, tolerance: float) -> int:
+    """Rounds that shrink an L1 distance to the limit to ``tolerance``."""
+    return max(math.ceil(math.log(distance / tolerance) / -math.log(damping)), 0) if distance > 0 else 0
+
+
+def _update_to_fixed_point(
+    pages: DataFrame,
+    edges: DataFrame,
+    before: DataFrame,
+    damping: float = DAMPING,
+    base: float = BASE,
+    tolerance: float = 1e-6,
+    checkpoint_every: int = 10,
+) -> tuple[DataFrame, int]:
+    """Limit scores of a changed graph from the limit scores (id, rank) of an earlier one.
+
+    The first round shows how far the old scores are from solving the new graph.  That
+    distance, not the number of pages, tells how many rounds are needed: none if nothing
+    changed, and fewer the less did.
+    """
+    lay = prepare(pages.select("id"), edges)
+    known = lay.pages.join(before, "id", "left")
+    ranks = known.select("id", F.coalesce("rank", F.lit(base)).alias("rank")).checkpoint()
+    after = step(lay.pages, lay.edges, ranks, damping, base, hubs=lay.hubs).checkpoint()
+    moved = ranks.join(after.withColumnRenamed("rank", "new"), "id").agg(F.sum(F.abs(F.col("new") - F.col("rank")))).first()[0] or 0.0
+    rounds = _rounds_within(damping * moved / (1.0 - damping), damping, tolerance * base)
+    ranks = after
+    for t in range(1, rounds + 1):
+        ranks = step(lay.pages, lay.edges, ranks, damping, base, hubs=lay.hubs)
+        if t % checkpoint_every == 0 or t == rounds:
+            ranks = ranks.checkpoint()
+    lay.release()
+    return ranks, rounds + 1
+
+
+def update_to_fixed_point(pages: DataFrame, edges: DataFrame, before: DataFrame, *args, **kwargs) -> tuple[DataFrame, int]:
+    """Limit scores after a change, and the rounds it took; see ``_update_to_fixed_point``."""
+    with fixed_layout_execution(pages.sparkSession):
+        return _update_to_fixed_point(pages, edges, before, *args, **kwargs)
+
+
 def iterate(nodes: DataFrame, edges: DataFrame, *args, **kwargs) -> DataFrame:
     """Run ``iterations`` rounds from the scores in ``nodes``; see ``_iterate``.
 

@@ -329,6 +329,20 @@ def top_pages_per_dump(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("dump_id", F.col("pos").cast("int"), "id", "rank")
 
 
+def top_score_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pages whose links give each page the most score in the last round."""
+    g = link_graph(spark, folder)
+    before = scores(g, ROUNDS - 1).withColumnRenamed("id", "src")
+    pages = g.pages.select(F.col("id").alias("dst"))
+    sent = g.weighted_edges().join(pages, "dst", "left_semi").join(before, "src").select(
+        F.col("dst").alias("id"), F.col("src").alias("source"), (F.lit(PR.DAMPING) * F.col("rank") * F.col("w")).alias("score")
+    ).checkpoint()
+    whole = sent.groupBy("id").agg((F.lit(PR.BASE) + F.sum("score")).alias("rank"))
+    order = [F.col("score").cast("float").desc(), F.col("source").asc()]
+    top = RK.top_k(sent, 10, order, partition_by=["id"], salt_on="source")
+    return top.join(whole, "id").select("id", F.col("pos").cast("int"), "source", "score", (F.col("score") / F.col("rank")).alias("share"))
+
+
 def write_ranking(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The popularity ranking as '-score<TAB>id' lines in rank order."""
     out = out or work_dir(spark, "write_ranking") + "/ranking"
