@@ -44,6 +44,12 @@ def accepted_links(
     return acc.withColumn("links", links).drop("raw")
 
 
+def link_rows(links: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """(*by, src, dst): a row per link of (``*by``, title, links), and one with a null target per record."""
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.col("links"))
+    return links.select(*by, F.col("title").alias("src"), F.explode(marked).alias("dst"))
+
+
 @dataclass(frozen=True)
 class LinkGraph:
     """Pages and link counts of a graph, optionally one graph per ``by`` key."""
@@ -62,12 +68,7 @@ class LinkGraph:
         are therefore read once, and both tables share one exchange.
         """
         by = tuple(by)
-        marked = F.concat(F.array(F.lit(None).cast("string")), F.col("links"))
-        counts = (
-            links.select(*by, F.col("title").alias("src"), F.explode(marked).alias("dst"))
-            .groupBy(*by, "src", "dst")
-            .agg(F.count(F.lit(1)).alias("c"))
-        )
+        counts = link_rows(links, by).groupBy(*by, "src", "dst").agg(F.count(F.lit(1)).alias("c"))
         return cls.from_counts(counts, by)
 
     @classmethod

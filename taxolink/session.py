@@ -68,15 +68,22 @@ def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
 
 
 @contextmanager
-def replanning(spark: SparkSession, enabled: bool):
-    """Run a block with adaptive query execution on or off, restoring the setting after."""
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(enabled).lower())
+def setting(spark: SparkSession, key: str, value: str):
+    """Run a block with a session setting, restoring what it was after."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def replanning(spark: SparkSession, enabled: bool):
+    """Run a block with adaptive query execution on or off."""
+    return setting(spark, "spark.sql.adaptive.enabled", str(enabled).lower())
 
 
 def fixed_layout_execution(spark: SparkSession):

@@ -1,11 +1,11 @@
 """Incremental jobs over tables that arrive as a stream of Parquet files.
 
 Every job reads its source folder with Structured Streaming, keeps its
-progress in ``checkpoint`` and updates stored tables below ``out``:
+progress in ``checkpoint``; the last two update stored tables below ``out``:
 
-* graph and in-degrees: per-batch page and link counts merged into
-  versioned count tables; late records count whenever they arrive;
-* filter counts: per (snapshot, revision day) counts merged the same way;
+* graph and in-degrees: running page and link counts in Spark's state store;
+  late records count whenever they arrive;
+* filter counts: running counts per (snapshot, revision day);
 * matrix product: operand cells merged by greatest value, and only the
   product rows and columns whose cells changed are recomputed;
 * dump scan: per file, the text of the one record still open is kept as
@@ -30,6 +30,7 @@ from taxolink.operators import records as R
 from taxolink.sources import dump as D
 from taxolink.sources import matrix_io as IO
 from taxolink.session import numbered_folders
+from taxolink.streaming import counts as C
 from taxolink.streaming import versioned as V
 
 
@@ -48,28 +49,18 @@ def _run_batches(stream: DataFrame, apply, checkpoint: str, available_now: bool
 # ---------------------------------------------------------------- link graph
 
 
-def update_graph(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
-    """Merge one batch of page records into the stored page and link counts."""
-    g = G.LinkGraph.from_links(G.accepted_links(batch)).checkpoint()
-    V.merge_sums(spark, f"{out}/link_counts", batch_id, g.link_counts, ["src", "dst"], ["c"])
-    V.merge_sums(spark, f"{out}/pages", batch_id, g.pages, ["id"], ["n_records"])
+_EDGE = ["src", "dst"]
 
 
-def stored_graph(spark: SparkSession, out: str) -> G.LinkGraph:
-    """The stored graph at its newest complete version."""
-    v = V.latest(spark, f"{out}/pages")
-    if v is None:
-        raise RuntimeError(f"no graph stored under {out}")
-    return G.LinkGraph(V.read(spark, f"{out}/pages", v), V.read(spark, f"{out}/link_counts", v))
+def stored_graph(spark: SparkSession, checkpoint: str) -> G.LinkGraph:
+    """The graph as the last finished batch left it."""
+    return G.LinkGraph.from_counts(C.read_counts(spark, _EDGE, ["c"], checkpoint))
 
 
-def stream_graph(
-    spark: SparkSession, source: str, schema: StructType, checkpoint: str, out: str, files_per_batch: int = 1
-) -> G.LinkGraph:
+def stream_graph(spark: SparkSession, source: str, schema: StructType, checkpoint: str, files_per_batch: int = 1) -> G.LinkGraph:
     """Build the link graph from page records arriving as files in ``source``."""
-    stream = _source(spark, source, schema, files_per_batch)
-    _run_batches(stream, lambda b, i: update_graph(spark, b, i, out), checkpoint)
-    return stored_graph(spark, out)
+    links = G.link_rows(G.accepted_links(_source(spark, source, schema, files_per_batch)))
+    return G.LinkGraph.from_counts(C.update_counts(links, _EDGE, {"c": F.count(F.lit(1))}, checkpoint))
 
 
 # ---------------------------------------------------------------- filter counts
@@ -79,21 +70,12 @@ def _utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def update_filter_counts(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
-    partial = batch.groupBy("dump_id", _utc_day(F.col("rev_ts")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(R.rejection_reason() == F.lit("accepted")).alias("accepted"),
-    )
-    V.merge_sums(spark, out, batch_id, partial, ["dump_id", "day"], ["n_records", "accepted"])
-
-
-def stream_filter_counts(
-    spark: SparkSession, source: str, schema: StructType, checkpoint: str, out: str, files_per_batch: int = 1
-) -> DataFrame:
+def stream_filter_counts(spark: SparkSession, source: str, schema: StructType, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Arriving and accepted records per snapshot and UTC revision day."""
     stream = _source(spark, source, schema, files_per_batch)
-    _run_batches(stream, lambda b, i: update_filter_counts(spark, b, i, out), checkpoint)
-    return V.read_latest(spark, out)
+    judged = stream.select("dump_id", _utc_day(F.col("rev_ts")).alias("day"), R.rejection_reason().alias("reason"))
+    counts = {"n_records": F.count(F.lit(1)), "accepted": F.count_if(F.col("reason") == "accepted")}
+    return C.update_counts(judged, ["dump_id", "day"], counts, checkpoint)
 
 
 # ---------------------------------------------------------------- matrix product
@@ -118,14 +100,13 @@ def update_product(spark: SparkSession, batch: DataFrame, batch_id: int, out: st
     live = M.clip_to_shape(cells, problems)
     rows = changed.where(F.col("side") == M.LEFT).select("problem_id", "i").distinct()
     cols = changed.where(F.col("side") == M.RIGHT).select("problem_id", "j").distinct()
-    a = live.where(F.col("side") == M.LEFT).select("problem_id", "i", F.col("j").alias("k"), F.col("v").alias("a"))
-    b = live.where(F.col("side") == M.RIGHT).select("problem_id", F.col("i").alias("k"), "j", F.col("v").alias("b"))
+    a = live.where(F.col("side") == M.LEFT).select("problem_id", "i", F.col("j").alias("k"), F.col("v").alias("x"))
+    b = live.where(F.col("side") == M.RIGHT).select("problem_id", F.col("i").alias("k"), "j", F.col("v").alias("y"))
     # Operands are filtered before they meet, so a batch only builds terms of cells it changes.
-    in_rows = a.join(rows, ["problem_id", "i"], "left_semi").join(b, ["problem_id", "k"])
-    other_rows = a.join(rows, ["problem_id", "i"], "left_anti")
-    in_cols = other_rows.join(b.join(cols, ["problem_id", "j"], "left_semi"), ["problem_id", "k"])
-    terms = in_rows.unionByName(in_cols).select("problem_id", "i", "j", (F.col("a") * F.col("b")).alias("term"))
-    fresh = M.dot_products(terms, ["problem_id", "i", "j"]).where(F.col("v") != 0).drop("n_terms")
+    product_of = lambda left, right: M.dot_products(left, right, ["problem_id"], "k", "i", "j")
+    in_rows = product_of(a.join(rows, ["problem_id", "i"], "left_semi"), b)
+    in_cols = product_of(a.join(rows, ["problem_id", "i"], "left_anti"), b.join(cols, ["problem_id", "j"], "left_semi"))
+    fresh = in_rows.unionByName(in_cols).where(F.col("v") != 0).drop("n_terms")
     prev_product = V.read(spark, f"{out}/product", V.latest(spark, f"{out}/product", before=batch_id))
     if prev_product is None:
         product = fresh

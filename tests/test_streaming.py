@@ -29,9 +29,9 @@ def test_graph_stream_with_restart_equals_batch(spark, scratch, data_dir):
     _land(recs, f"{scratch}/all", 6, [F.col("ingest_ts"), F.col("rec_id")])
     src = f"{scratch}/arriving"
     _move_half(f"{scratch}/all", src, True)
-    S.stream_graph(spark, src, recs.schema, f"{scratch}/ck", f"{scratch}/graph")
+    S.stream_graph(spark, src, recs.schema, f"{scratch}/ck")
     _move_half(f"{scratch}/all", src, False)
-    g = S.stream_graph(spark, src, recs.schema, f"{scratch}/ck", f"{scratch}/graph")
+    g = S.stream_graph(spark, src, recs.schema, f"{scratch}/ck")
     batch = G.build_link_graph(recs).graph()
     got = g.graph()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
@@ -39,13 +39,31 @@ def test_graph_stream_with_restart_equals_batch(spark, scratch, data_dir):
 
 def test_replayed_batch_is_not_counted_twice(spark, scratch, data_dir):
     recs = spark.read.parquet(str(data_dir / "sf0.001" / "wiki_records.parquet"))
-    S.update_graph(spark, recs, 0, f"{scratch}/g")
-    S.update_graph(spark, recs, 0, f"{scratch}/g")
-    got = S.stored_graph(spark, f"{scratch}/g").graph()
+    _land(recs, f"{scratch}/all", 3, [F.col("rec_id")])
+    S.stream_graph(spark, f"{scratch}/all", recs.schema, f"{scratch}/ck")
+    # As if the run had stopped after the last batch was processed and before it was marked as done.
+    last = max(Path(f"{scratch}/ck/commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    got = S.stream_graph(spark, f"{scratch}/all", recs.schema, f"{scratch}/ck").graph()
     batch = G.build_link_graph(recs).graph()
+    assert last.exists()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_counts_go_on_from_the_state(spark, scratch):
+    from taxolink.streaming import counts as C
+
+    keys = lambda n: spark.range(n).selectExpr("id % 5000 as k")
+    keys(20_000).coalesce(1).write.parquet(f"{scratch}/in")
+    stream = lambda: spark.readStream.schema("k long").parquet(f"{scratch}/in")
+    C.update_counts(stream(), ["k"], {"n": F.count(F.lit(1))}, f"{scratch}/ck")
+    keys(3).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    found = C.update_counts(stream(), ["k"], {"n": F.count(F.lit(1))}, f"{scratch}/ck")
+    assert {r["k"]: r["n"] for r in found.where("k < 5").collect()} == {0: 5, 1: 5, 2: 5, 3: 4, 4: 4}
+    assert found.count() == 5000
+
+
 def test_dump_stream_equals_table_scan(spark, scratch, data_dir):
     from taxolink.sources import dump as D
 
