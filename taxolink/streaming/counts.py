@@ -8,7 +8,7 @@ lives in RocksDB, so it may be larger than the executors' memory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from taxolink.session import setting
 
@@ -16,21 +16,19 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def update_counts(stream: DataFrame, keys: list[str], counts: dict[str, Column], checkpoint: str) -> DataFrame:
-    """Process what has arrived in ``stream`` and return (*keys, *counts) of all that ever did.
+def update_counts(stream: DataFrame, keys: list[str], checkpoint: str) -> DataFrame:
+    """Process what has arrived in ``stream`` and return (*keys, n) for all rows that ever did.
 
-    ``counts`` maps names to counting aggregates.  A later call with the same ``checkpoint``
-    goes on where this one stopped.
+    A later call with the same ``checkpoint`` goes on where this one stopped.
     """
     spark = stream.sparkSession
-    counted = stream.groupBy(*keys).agg(*[column.alias(name) for name, column in counts.items()])
     with setting(spark, _PROVIDER, _ROCKSDB):
-        writer = counted.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
-        writer.trigger(availableNow=True).start().awaitTermination()
-    return read_counts(spark, keys, list(counts), checkpoint)
+        writer = stream.groupBy(*keys).count().writeStream.format("noop").outputMode("update")
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return read_counts(spark, keys, checkpoint)
 
 
-def read_counts(spark: SparkSession, keys: list[str], counts: list[str], checkpoint: str) -> DataFrame:
+def read_counts(spark: SparkSession, keys: list[str], checkpoint: str) -> DataFrame:
     """The counts as the last finished batch left them."""
     state = spark.read.format("statestore").load(checkpoint)
-    return state.select("key.*", "value.*").toDF(*keys, *counts)
+    return state.select("key.*", "value.*").toDF(*keys, "n")

@@ -54,13 +54,13 @@ _EDGE = ["src", "dst"]
 
 def stored_graph(spark: SparkSession, checkpoint: str) -> G.LinkGraph:
     """The graph as the last finished batch left it."""
-    return G.LinkGraph.from_counts(C.read_counts(spark, _EDGE, ["c"], checkpoint))
+    return G.LinkGraph.from_counts(C.read_counts(spark, _EDGE, checkpoint).withColumnRenamed("n", "c"))
 
 
 def stream_graph(spark: SparkSession, source: str, schema: StructType, checkpoint: str, files_per_batch: int = 1) -> G.LinkGraph:
     """Build the link graph from page records arriving as files in ``source``."""
     links = G.link_rows(G.accepted_links(_source(spark, source, schema, files_per_batch)))
-    return G.LinkGraph.from_counts(C.update_counts(links, _EDGE, {"c": F.count(F.lit(1))}, checkpoint))
+    return G.LinkGraph.from_counts(C.update_counts(links, _EDGE, checkpoint).withColumnRenamed("n", "c"))
 
 
 # ---------------------------------------------------------------- filter counts
@@ -73,9 +73,12 @@ def _utc_day(ts):
 def stream_filter_counts(spark: SparkSession, source: str, schema: StructType, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Arriving and accepted records per snapshot and UTC revision day."""
     stream = _source(spark, source, schema, files_per_batch)
-    judged = stream.select("dump_id", _utc_day(F.col("rev_ts")).alias("day"), R.rejection_reason().alias("reason"))
-    counts = {"n_records": F.count(F.lit(1)), "accepted": F.count_if(F.col("reason") == "accepted")}
-    return C.update_counts(judged, ["dump_id", "day"], counts, checkpoint)
+    accepted = (R.rejection_reason() == "accepted").alias("accepted")
+    judged = stream.select("dump_id", _utc_day(F.col("rev_ts")).alias("day"), accepted)
+    counts = C.update_counts(judged, ["dump_id", "day", "accepted"], checkpoint)
+    return counts.groupBy("dump_id", "day").agg(
+        F.sum("n").alias("n_records"), F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).alias("accepted")
+    )
 
 
 # ---------------------------------------------------------------- matrix product

@@ -57,9 +57,9 @@ def test_counts_go_on_from_the_state(spark, scratch):
     keys = lambda n: spark.range(n).selectExpr("id % 5000 as k")
     keys(20_000).coalesce(1).write.parquet(f"{scratch}/in")
     stream = lambda: spark.readStream.schema("k long").parquet(f"{scratch}/in")
-    C.update_counts(stream(), ["k"], {"n": F.count(F.lit(1))}, f"{scratch}/ck")
+    C.update_counts(stream(), ["k"], f"{scratch}/ck")
     keys(3).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-    found = C.update_counts(stream(), ["k"], {"n": F.count(F.lit(1))}, f"{scratch}/ck")
+    found = C.update_counts(stream(), ["k"], f"{scratch}/ck")
     assert {r["k"]: r["n"] for r in found.where("k < 5").collect()} == {0: 5, 1: 5, 2: 5, 3: 4, 4: 4}
     assert found.count() == 5000
 
