@@ -87,7 +87,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labels."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.train_on(docs.join(labels.filter(_fold(5) != 0), "doc_id"))
+    model = toxicity.train_on(docs, labels.filter(_fold(5) != 0))
     return toxicity.score_documents(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -24,6 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxolink.llm.common import stored
+
 BUCKETS = 1 << 17
 DIMENSIONS = 4
 #: Words of a passage.
@@ -85,7 +87,12 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def train(texts: Sequence[str | None], labels: Sequence[int]) -> Model:
-    """Fit vectors and softmax to labelled texts by gradient steps over all of them."""
+    """Fit vectors and softmax to labelled texts by gradient steps over all of them.
+
+    Without texts the model knows nothing and scores 0.5.
+    """
+    if not len(texts):
+        return Model(np.zeros((BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), np.zeros(2))
     slot: dict[str, int] = {}
     # Numbers only, text by text: lists of all words would take many times the memory.
     tokens = [np.array([slot.setdefault(w, len(slot)) for w in text_words(t)], np.int32) for t in texts]
@@ -168,15 +175,20 @@ class Scorer:
         return 1 / (1 + np.exp(-np.maximum.reduceat(margins, first))) if len(first) else np.zeros(0)
 
 
-def train_on(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
-    """Train on ``text`` and ``label`` (0 or 1) of at most ``max_rows`` rows, picked by a hash of doc_id."""
-    rows = (
-        labelled.filter(F.col("label").isin(0, 1))
-        .select("text", "label", F.xxhash64("doc_id").alias("pick"))
-        .orderBy("pick")
-        .limit(max_rows)
-        .collect()
-    )
+def train_on(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Model:
+    """Train on the texts of at most ``max_rows`` labelled documents, picked by a hash of doc_id.
+
+    ``labels`` is (doc_id, label), with 0 or 1.  Ids are picked first, so only their texts are read
+    out and none is shuffled.  Without labels every text scores 0.5.
+    """
+    known = labels.filter(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = stored(known.select("doc_id", "label", F.xxhash64("doc_id").alias("pick")), "toxicity_labels")
+    # Hashes are spread evenly: half as many again lie below this bound, and the sort gets no more.
+    share = min(1.5 * max_rows / max(known.count(), 1), 1.0)
+    below = F.col("pick") <= F.lit(min(int(2**64 * share) - 2**63, 2**63 - 1))
+    picked = F.broadcast(known.filter(below).orderBy("pick").limit(max_rows))
+    rows = docs.select("doc_id", "text").join(picked, "doc_id").select("text", "label", "pick").collect()
+    rows.sort(key=lambda r: (r["pick"], r["text"] or ""))
     return train([r["text"] for r in rows], [r["label"] for r in rows])
 
 

@@ -48,11 +48,15 @@ def file_index(pages: DataFrame, records_per_file: int = RECORDS_PER_FILE) -> Da
     return sized.select("page_id", "file", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length")
 
 
+def record_digest(record: Column) -> Column:
+    """What is kept of a record to compare it by."""
+    return F.sha2(record, 256)
+
+
 def record_digests(records: DataFrame) -> DataFrame:
-    """Digest of each record of a replica; ``records`` has file, offset and record."""
-    return records.select(
-        "file", "offset", F.floor(F.col("offset") / RANGE).alias("node"), F.sha2("record", 256).alias("digest")
-    )
+    """Digest of each record of a replica; ``records`` has file, offset and record or digest."""
+    digest = F.col("digest") if "digest" in records.columns else record_digest(F.col("record"))
+    return records.select("file", "offset", F.floor(F.col("offset") / RANGE).alias("node"), digest.alias("digest"))
 
 
 def _tree(digests: DataFrame, name: str) -> list[DataFrame]:
@@ -70,7 +74,8 @@ def _tree(digests: DataFrame, name: str) -> list[DataFrame]:
 def damaged_records(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records that differ between two replicas: file, offset, status.
 
-    ``left`` and ``right`` have file, offset and record.  Status is ``changed``,
+    ``left`` and ``right`` have file, offset and record, or digest where records
+    were hashed as they were read.  Status is ``changed``,
     ``missing_left`` or ``missing_right``.
     """
     trees = [_tree(stored(record_digests(side), "warc_digests"), "warc_tree") for side in (left, right)]

@@ -302,6 +302,21 @@ def test_toxicity_finds_words_and_misspellings_on_held_out_texts():
     assert ((0 <= scorer.score([None, "", "a"])) & (scorer.score([None, "", "a"]) <= 1)).all()
 
 
+def test_toxicity_without_labels_is_even(docs, empty):
+    labels = empty.selectExpr("doc_id", "cast(n as int) as label")
+    scores = toxicity.score_documents(docs, toxicity.train_on(docs, labels)).collect()
+    assert len(scores) == docs.count() and {r["score"] for r in scores} == {0.5}
+
+
+def test_toxicity_trains_on_the_first_ids_by_hash(spark, docs, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(toxicity, "train", lambda texts, labels: seen.update(texts=texts, labels=labels))
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 3 as int) as label")
+    toxicity.train_on(docs, labels, 10)
+    first = docs.filter("doc_id % 3 < 2").orderBy(F.xxhash64("doc_id")).limit(10).collect()
+    assert seen == {"texts": [r["text"] for r in first], "labels": [r["doc_id"] % 3 for r in first]}
+
+
 def test_toxicity_reads_long_words_to_their_end():
     word = "".join(chr(0x4E00 + i) for i in range(203))
     for length in (1, 4, 5, 39, 40, 41, 44, 45, 76, 77, 203):
