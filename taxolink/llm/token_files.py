@@ -2,7 +2,7 @@
 
 Documents are encoded in ascending order of doc_id and cut into blocks of about
 ``BLOCK`` ids.  Within a block the most frequent pairs of neighbouring symbols are
-replaced by new symbols, round after round.  A block stores its rules, how many
+replaced by new symbols, round after round until no pair is frequent.  A block stores its rules, how many
 ids each rule stands for, and the remaining symbols, so any range of ids is read
 by expanding only the symbols that cover it.
 
@@ -26,7 +26,6 @@ from taxolink.llm.token_ids import encoder, read_definition, text_slices
 
 END = 2
 BLOCK = 1_000_000
-ROUNDS = 6
 RULES_PER_ROUND = 512
 #: A pair is worth a rule from this many occurrences in its block.
 FREQUENT = 32
@@ -52,9 +51,7 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     symbols = ids.astype(np.int64)
     terminals = int(symbols.max(initial=0)) + 1
     rules, lengths = np.empty((0, 2), np.int64), np.ones(terminals, np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         keys = symbols[:-1] << 32 | symbols[1:]
         pairs = np.sort(_frequent_pairs(keys))
         if not len(pairs):

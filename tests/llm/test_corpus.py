@@ -302,6 +302,15 @@ def test_toxicity_finds_words_and_misspellings_on_held_out_texts():
     assert ((0 <= scorer.score([None, "", "a"])) & (scorer.score([None, "", "a"]) <= 1)).all()
 
 
+def test_no_frequent_pair_is_left_in_a_token_block():
+    rng = np.random.default_rng(2)
+    phrase = rng.integers(0, 50, 700)
+    ids = np.concatenate([np.concatenate([phrase, rng.integers(0, 4000, 3)]) for _ in range(60)]).astype("<u4")
+    terminals, rules, lengths, symbols = token_files.compress(ids)
+    assert Counter(zip(symbols[:-1].tolist(), symbols[1:].tolist())).most_common(1)[0][1] < token_files.FREQUENT
+    assert (token_files.expand(terminals, rules, symbols) == ids).all()
+
+
 def test_toxicity_without_labels_is_even(docs, empty):
     labels = empty.selectExpr("doc_id", "cast(n as int) as label")
     scores = toxicity.score_documents(docs, toxicity.train_on(docs, labels)).collect()
