@@ -1,22 +1,24 @@
 """Near-duplicate documents by a set-similarity join over fragments of the n-gram order.
 
-A document is its set of 5-word shingles.  All shingles are ordered by rarity and
-the order is cut into fragments; the overlap of two documents is counted in every
-fragment on its own and summed per pair.
+A document is its set of 5-word shingles, and documents with equal sets are one
+text.  The order of all shingles is cut into fragments; the overlap of two texts is
+counted in every fragment on its own and summed per pair.
 
 Only pairs that could be linked are counted:
 
-* Shingles of a single text overlap with nothing, so a document with too few
-  shared shingles is alone.  This settles nearly all documents.
-* Linked documents share one of their rarest shingles (the prefix), which brings
-  candidates together.
+* Linked texts share one of their first shingles (the prefix, a fifth of the set)
+  under any order that is the same for all texts.  The order used here starts with
+  the shingles of low hash, rarest first.  So only these are shuffled and counted.
+  A text with too few of them for its prefix adds its next ones by hash.
+* Shingles of a single text come first and overlap with nothing.  If they fill the
+  prefix, the text is alone.  This settles nearly all texts.
 * Wanted are groups, not all links.  Each prefix group is first compared with its
   most typical member.  Then only pairs that still lie in different groups are
   compared, so a group of n copies costs about n comparisons, not n * n.
 
-Copies with equal sets are one text here and get their group from it.  A text of
-fewer than five words is one shingle; null text and text without words has none
-and is linked with nothing.
+A text of fewer than five words is one shingle; null text and text without words has
+none and is linked with nothing.  Rows that repeat a doc_id each keep their own text.
+Texts found only in rows without a doc_id are not compared.
 """
 
 from __future__ import annotations
@@ -24,13 +26,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxolink.llm.common import ascii_lower, let, split_words, stored
+from taxolink.llm.common import ascii_lower, broadcast_up_to, let, split_words, stored
 from taxolink.operators.components import connected_components
 
 SHINGLE = 5
 #: Linked from ``PERCENT * union <= 100 * intersection`` on.
 PERCENT = 80
-FRAGMENTS = 4
+#: Fragments are equal ranges of the hash, told apart by its first bits.
+FRAGMENT_BITS = 2
+#: Hashes below this one are low: two fifths of them, twice what a prefix needs.
+LOW = -(2**63) + 2 * 2**64 // 5
+#: Most ids of candidate texts that are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def shingles(text: Column) -> Column:
@@ -51,6 +58,29 @@ def _needed(size: Column) -> Column:
     return F.ceil(size * PERCENT / 100)
 
 
+def _prefix(size: Column) -> Column:
+    """How many first shingles of a set of ``size`` meet those of every linked set."""
+    return (size - _needed(size) + 1).cast("int")
+
+
+def _enough(overlap: Column, a_size: Column, b_size: Column) -> Column:
+    return 100 * overlap >= PERCENT * (a_size + b_size - overlap)
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    """doc_id, id (hash of the set), size, grams (sorted) and counted, the number of grams that are counted."""
+    sets = docs.select("doc_id", F.sort_array(shingles(F.col("text"))).alias("grams"))
+    size = F.size("grams")
+    low = F.size(F.filter("grams", lambda gram: gram < LOW))
+    return sets.select(
+        "doc_id",
+        F.when(size > 0, F.xxhash64("grams")).alias("id"),
+        size.alias("size"),
+        "grams",
+        F.greatest(low, _prefix(size)).alias("counted"),
+    )
+
+
 def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with their overlap, counted per fragment and summed, and ``linked``."""
     left = fragments.select(F.col("id").alias("a"), "fragment", F.col("grams").alias("a_grams"), F.col("size").alias("a_size"))
@@ -60,45 +90,51 @@ def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     return counted.select("a", "b", "overlap", _enough(F.col("overlap"), F.col("a_size"), F.col("b_size")).alias("linked"))
 
 
-def _enough(overlap: Column, a_size: Column, b_size: Column) -> Column:
-    return 100 * overlap >= PERCENT * (a_size + b_size - overlap)
+def _prefixes(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Prefix shingles that a text shares: id, gram, weight (how common its shingles are), shared (at most so many)."""
+    grams = _sets(docs).select("id", F.explode(F.slice("grams", F.lit(1), F.col("counted"))).alias("gram"))
+    repeated = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "repeated_shingles")
+    found = grams.join(repeated, "gram").groupBy("id").agg(F.collect_set(F.struct("n", "gram")).alias("found"))
+    alone = F.col("counted") - F.size("found")
+    # Only low shingles are counted in all texts, so only they are known to be in no other.
+    all_low = F.col("counted") > _prefix(F.col("size"))
+    return stored(
+        found.join(texts, "id")
+        .withColumn("left", _prefix(F.col("size")) - alone)
+        .filter("left > 0")
+        .select(
+            "id",
+            (F.aggregate("found", F.lit(0.0), lambda total, g: total + g["n"]) / F.col("counted")).alias("weight"),
+            F.when(all_low, F.col("size") - alone).otherwise(F.col("size")).alias("shared"),
+            F.explode(F.slice(F.array_sort("found"), F.lit(1), F.col("left"))).alias("g"),
+        )
+        .select("id", "weight", "shared", F.col("g.gram").alias("gram")),
+        "prefixes",
+    )
 
 
-def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all linked ``texts`` (id), though not every link."""
-    sets = docs.select(F.col("doc_id").alias("id"), shingles(F.col("text")).alias("grams"))
-    grams = sets.select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    shared = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "shared_shingles")
-    # What is left is few: texts that consist mostly of shingles found elsewhere.
-    sets = grams.join(shared, "gram").groupBy("id", "size").agg(F.collect_set(F.struct("n", "gram")).alias("grams"))
-    sets = stored(
-        sets.filter(F.size("grams") >= _needed(F.col("size")))
-        .join(texts, "id", "left_semi")
-        .withColumn("shared", F.size("grams"))
-        .withColumn("weight", F.aggregate("grams", F.lit(0.0), lambda total, g: total + g["n"]) / F.col("size"))
-        .withColumn("grams", F.array_sort("grams")),
-        "candidate_texts",
-    )
-    # Fragments follow the order by rarity: shingles of one fragment are four times as frequent as those before.
-    level = lambda g: F.least(F.floor(F.log2(g["n"].cast("double")) / 2), F.lit(FRAGMENTS - 1)).cast("int")
-    fragments = stored(
-        sets.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"), "grams")
-        .withColumn("grams", F.transform(F.filter("grams", lambda g: level(g) == F.col("fragment")), lambda g: g["gram"]))
-        .filter(F.size("grams") > 0),
+def _fragments(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The whole sets of ``texts`` (id, doc_id), cut into fragments: id, size, fragment, grams."""
+    wanted = stored(texts.select("doc_id").distinct(), "candidate_ids")
+    sets = _sets(docs.join(broadcast_up_to(wanted, BROADCAST_IDS), "doc_id", "left_semi"))
+    number = lambda gram: F.shiftrightunsigned(gram, 64 - FRAGMENT_BITS)
+    cut = sets.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1))).alias("fragment"), "grams")
+    return stored(
+        cut.withColumn("grams", F.filter("grams", lambda gram: number(gram) == F.col("fragment")))
+        .filter(F.size("grams") > 0)
+        .dropDuplicates(["id", "fragment"]),
         "fragments",
     )
-    # Rarest first: shingles of this text alone come before all shared ones and take their part of the prefix.
-    prefix = F.col("shared") - _needed(F.col("size")) + 1
-    entries = stored(
-        sets.select("id", "weight", F.explode(F.slice("grams", 1, prefix.cast("int"))).alias("g")).select(
-            "id", "weight", F.col("g.gram").alias("gram")
-        ),
-        "prefixes",
-    )
 
+
+def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all linked ``texts`` (id, doc_id, size, counted), though not every link."""
+    entries = _prefixes(docs, texts)
     typical = entries.groupBy("gram").agg(F.max_by("id", F.struct("weight", "id")).alias("a"), F.count("*").alias("n"))
-    entries = entries.join(typical.filter("n > 1").drop("n"), "gram")
-    stars = entries.filter("a <> id").select("a", F.col("id").alias("b")).distinct()
+    stars = entries.join(typical.filter("n > 1"), "gram").filter("a <> id").select("a", F.col("id").alias("b")).distinct()
+    stars = stored(stars, "stars")
+    candidates = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
+    fragments = _fragments(docs, texts.join(candidates, "id"))
     stars = stored(_overlaps(stars, fragments), "star_overlaps")
     links = stars.filter("linked").select("a", "b")
 
@@ -106,21 +142,25 @@ def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     # Every pair that shares a prefix shingle was compared with the same typical text, which now brings it together once.
     labelled = stored(
         stars.select("a", F.col("b").alias("id"), "overlap")
-        .join(sets.select("id", "size", "shared"), "id")
+        .join(texts.select("id", "size"), "id")
+        .join(entries.select("id", "shared").distinct(), "id")
         .join(groups, F.col("id") == F.col("node"), "left")
         .select("a", "id", "size", "shared", "overlap", F.coalesce("component", "id").alias("group")),
         "labelled_texts",
     )
     per_group = labelled.groupBy("a", "group").agg(F.count("*").alias("n"))
     main = per_group.groupBy("a").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-    open_texts = stored(labelled.join(main.filter("groups > 1"), "a").drop("groups"), "open_texts")
-    x, y = open_texts.filter("group <> main").alias("x"), open_texts.alias("y")
+    # Sizes of linked texts differ by a quarter at most, so they lie in the same class or in neighbouring ones.
+    size_class = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
+    open_texts = stored(labelled.join(main.filter("groups > 1"), "a").withColumn("class", size_class), "open_texts")
+    x = open_texts.filter("group <> main").alias("x")
+    y = open_texts.withColumn("class", F.explode(F.sequence(F.col("class") - 1, F.col("class") + 1))).alias("y")
     # Two texts share at most what both share with the typical one, and what both have besides.
     most = F.least("x.overlap", "y.overlap") + F.least(F.expr("x.shared - x.overlap"), F.expr("y.shared - y.overlap"))
     apart = (
         x.join(
             y,
-            F.expr("x.a = y.a and x.group <> y.group and (y.group = y.main or x.id < y.id)")
+            F.expr("x.a = y.a and x.class = y.class and x.group <> y.group and (y.group = y.main or x.id < y.id)")
             & _enough(most, F.col("x.size"), F.col("y.size")),
         )
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
@@ -131,21 +171,22 @@ def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id of its group)."""
-    sets = docs.select("doc_id", shingles(F.col("text")).alias("grams"))
-    keyed = stored(
-        sets.select(
-            "doc_id", F.size("grams").cast("long").alias("n_shingles"), F.xxhash64(F.sort_array("grams")).alias("set_hash")
-        ),
-        "shingle_sets",
+    docs = docs.select("doc_id", "text")
+    keyed = stored(_sets(docs).drop("grams"), "shingle_sets")
+    texts = stored(
+        keyed.filter("doc_id is not null and size > 0")
+        .groupBy("id")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.max("counted").alias("counted")),
+        "texts",
     )
-    # Equal sets are one text, named by its smallest doc_id.
-    texts = stored(keyed.filter("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("id")), "texts")
-    groups = connected_components(_links(docs.select("doc_id", "text"), texts.select("id")))
-    named = texts.join(groups, F.col("id") == F.col("node"), "left").select(
-        "n_shingles", "set_hash", F.coalesce("component", "id").alias("component_id")
+    groups = connected_components(_links(docs, texts))
+    named = stored(
+        texts.join(groups, F.col("id") == F.col("node"), "left").select("id", "doc_id", F.coalesce("component", "id").alias("group")),
+        "text_groups",
     )
-    return keyed.join(named, ["n_shingles", "set_hash"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return keyed.join(named.drop("doc_id").join(smallest, "group"), "id", "left").select(
+        "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 

@@ -76,11 +76,12 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_near_duplicate_groups_match_all_pairs(docs):
+def groups_by_all_pairs(texts):
+    """Size of the shingle set and smallest doc_id of the group, for (doc_id, text) with distinct ids."""
     sets = {}
-    for r in docs.collect():
-        w = words(lower(r["text"]))
-        sets[r["doc_id"]] = {tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if w else set()
+    for i, text in texts:
+        w = words(lower(text))
+        sets[i] = {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
     group = {i: i for i in sets}
 
     def root(i):
@@ -93,11 +94,41 @@ def test_near_duplicate_groups_match_all_pairs(docs):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 group[high] = low
+    return {i: (len(s), root(i)) for i, s in sets.items()}
+
+
+def test_near_duplicate_groups_match_all_pairs(docs):
+    want = groups_by_all_pairs([(r["doc_id"], r["text"]) for r in docs.collect()])
     found = by_id(similar.near_duplicates(docs))
-    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(s), root(i)) for i, s in sets.items()}
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == want
     kept = similar.keep_one_per_group(docs)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {root(i) for i in sets}
+    assert {r["doc_id"] for r in kept.collect()} == {root for _, root in want.values()}
+
+
+def test_near_duplicates_among_texts_with_a_shared_passage(spark):
+    rng = random.Random(11)
+    some = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passage, texts = some(60), []
+    for _ in range(40):
+        own = some(rng.choice([3, 8, 15, 30, 60, 90]))
+        for _ in range(rng.randint(1, 4)):
+            copy = list(own)
+            for _ in range(rng.randint(0, 3)):
+                copy[rng.randrange(len(copy))] = "changed"
+            texts.append(" ".join(copy + passage[: rng.choice([60, 60, 50, 0])]))
+    rows = list(enumerate(texts))
+    found = by_id(similar.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == groups_by_all_pairs(rows)
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    a, b = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(7, a), (7, b), (3, a + " end"), (5, b + " end"), (None, a), (None, "only here"), (9, None)]
+    found = similar.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda row: tuple(-1 if v is None else v for v in row)
+    want = [(7, 36, 3), (7, 36, 5), (3, 37, 3), (5, 37, 5), (None, 36, 3), (None, 1, None), (9, 0, 9)]
+    assert sorted(map(tuple, found), key=key) == sorted(want, key=key)
 
 
 def test_quality_counts_and_verdicts(docs):
