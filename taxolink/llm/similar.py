@@ -1,17 +1,17 @@
 """Near-duplicate documents by a set-similarity join over fragments of the n-gram order.
 
 A document is its set of 5-word shingles, and documents with equal sets are one
-text.  The order of all shingles is cut into fragments; the overlap of two texts is
-counted in every fragment on its own and summed per pair.
+text.  All shingles are ordered by rarity and the order is cut into fragments; the
+overlap of two texts is counted in every fragment on its own and summed per pair.
 
 Only pairs that could be linked are counted:
 
-* Linked texts share one of their first shingles (the prefix, a fifth of the set)
-  under any order that is the same for all texts.  The order used here starts with
-  the shingles of low hash, rarest first.  So only these are shuffled and counted.
-  A text with too few of them for its prefix adds its next ones by hash.
-* Shingles of a single text come first and overlap with nothing.  If they fill the
-  prefix, the text is alone.  This settles nearly all texts.
+* Under any order of the shingles, linked texts share one of their first (the prefix,
+  a fifth of the set), and few shingles of a text are missing from a linked one.  A
+  first screen therefore counts shingles of low hash alone.  A text with too many of
+  them that no other text has is alone.  This settles most texts.
+* The whole sets of the others are read again and ordered by rarity.  Their prefixes
+  bring candidates together.
 * Wanted are groups, not all links.  Each prefix group is first compared with its
   most typical member.  Then only pairs that still lie in different groups are
   compared, so a group of n copies costs about n comparisons, not n * n.
@@ -32,8 +32,7 @@ from taxolink.operators.components import connected_components
 SHINGLE = 5
 #: Linked from ``PERCENT * union <= 100 * intersection`` on.
 PERCENT = 80
-#: Fragments are equal ranges of the hash, told apart by its first bits.
-FRAGMENT_BITS = 2
+FRAGMENTS = 4
 #: Hashes below this one are low: two fifths of them, twice what a prefix needs.
 LOW = -(2**63) + 2 * 2**64 // 5
 #: Most ids of candidate texts that are broadcast; more are joined by a shuffle.
@@ -68,17 +67,10 @@ def _enough(overlap: Column, a_size: Column, b_size: Column) -> Column:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """doc_id, id (hash of the set), size, grams (sorted) and counted, the number of grams that are counted."""
+    """doc_id, id (hash of the set, null if empty), size and grams (sorted)."""
     sets = docs.select("doc_id", F.sort_array(shingles(F.col("text"))).alias("grams"))
     size = F.size("grams")
-    low = F.size(F.filter("grams", lambda gram: gram < LOW))
-    return sets.select(
-        "doc_id",
-        F.when(size > 0, F.xxhash64("grams")).alias("id"),
-        size.alias("size"),
-        "grams",
-        F.greatest(low, _prefix(size)).alias("counted"),
-    )
+    return sets.select("doc_id", F.when(size > 0, F.xxhash64("grams")).alias("id"), size.alias("size"), "grams")
 
 
 def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -90,51 +82,55 @@ def _overlaps(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
     return counted.select("a", "b", "overlap", _enough(F.col("overlap"), F.col("a_size"), F.col("b_size")).alias("linked"))
 
 
-def _prefixes(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Prefix shingles that a text shares: id, gram, weight (how common its shingles are), shared (at most so many)."""
-    grams = _sets(docs).select("id", F.explode(F.slice("grams", F.lit(1), F.col("counted"))).alias("gram"))
-    repeated = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "repeated_shingles")
-    found = grams.join(repeated, "gram").groupBy("id").agg(F.collect_set(F.struct("n", "gram")).alias("found"))
-    alone = F.col("counted") - F.size("found")
-    # Only low shingles are counted in all texts, so only they are known to be in no other.
-    all_low = F.col("counted") > _prefix(F.col("size"))
-    return stored(
-        found.join(texts, "id")
-        .withColumn("left", _prefix(F.col("size")) - alone)
-        .filter("left > 0")
-        .select(
-            "id",
-            (F.aggregate("found", F.lit(0.0), lambda total, g: total + g["n"]) / F.col("counted")).alias("weight"),
-            F.when(all_low, F.col("size") - alone).otherwise(F.col("size")).alias("shared"),
-            F.explode(F.slice(F.array_sort("found"), F.lit(1), F.col("left"))).alias("g"),
-        )
-        .select("id", "weight", "shared", F.col("g.gram").alias("gram")),
-        "prefixes",
+def _not_alone(low: DataFrame) -> DataFrame:
+    """Texts that may have a linked one: id and doc_id, of ``low`` (doc_id, id, size, grams of low hash)."""
+    grams = low.select("id", F.explode("grams").alias("gram"))
+    repeated = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"), "repeated_shingles")
+    found = grams.join(repeated, "gram").groupBy("id").agg(F.count("*").alias("found"))
+    texts = low.groupBy("id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.sum(F.size("grams")).alias("counted"), F.count("*").alias("copies")
     )
+    # Each copy of a text counts its shingles once more.
+    alone = F.col("counted") - F.coalesce("found", F.lit(0))
+    may_link = alone < F.col("copies") * _prefix(F.col("size"))
+    return texts.filter("doc_id is not null").join(found, "id", "left").filter(may_link).select("id", "doc_id")
 
 
-def _fragments(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The whole sets of ``texts`` (id, doc_id), cut into fragments: id, size, fragment, grams."""
+def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all linked ``texts`` (id, doc_id), though not every link."""
     wanted = stored(texts.select("doc_id").distinct(), "candidate_ids")
-    sets = _sets(docs.join(broadcast_up_to(wanted, BROADCAST_IDS), "doc_id", "left_semi"))
-    number = lambda gram: F.shiftrightunsigned(gram, 64 - FRAGMENT_BITS)
-    cut = sets.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1))).alias("fragment"), "grams")
-    return stored(
-        cut.withColumn("grams", F.filter("grams", lambda gram: number(gram) == F.col("fragment")))
-        .filter(F.size("grams") > 0)
-        .dropDuplicates(["id", "fragment"]),
+    whole = _sets(docs.join(broadcast_up_to(wanted, BROADCAST_IDS), "doc_id", "left_semi"))
+    whole = stored(whole.filter("size > 0").select("id", "size", "grams").dropDuplicates(["id"]), "whole_sets")
+    grams = whole.select("id", "size", F.explode("grams").alias("gram"))
+    shared = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "shared_shingles")
+    # What is left is few: texts that consist mostly of shingles found elsewhere.
+    sets = grams.join(shared, "gram").groupBy("id", "size").agg(F.collect_list(F.struct("n", "gram")).alias("grams"))
+    sets = stored(
+        sets.filter(F.size("grams") >= _needed(F.col("size")))
+        .withColumn("shared", F.size("grams"))
+        .withColumn("weight", F.aggregate("grams", F.lit(0.0), lambda total, g: total + g["n"]) / F.col("size"))
+        .withColumn("grams", F.array_sort("grams")),
+        "candidate_texts",
+    )
+    # Fragments follow the order by rarity: shingles of one fragment are four times as frequent as those before.
+    level = lambda g: F.least(F.floor(F.log2(g["n"].cast("double")) / 2), F.lit(FRAGMENTS - 1)).cast("int")
+    fragments = stored(
+        sets.select("id", "size", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))).alias("fragment"), "grams")
+        .withColumn("grams", F.transform(F.filter("grams", lambda g: level(g) == F.col("fragment")), lambda g: g["gram"]))
+        .filter(F.size("grams") > 0),
         "fragments",
     )
+    # Rarest first: shingles of this text alone come before all shared ones and take their part of the prefix.
+    left = _prefix(F.col("size")) - (F.col("size") - F.col("shared"))
+    entries = stored(
+        sets.select("id", "weight", F.explode(F.slice("grams", F.lit(1), left)).alias("g")).select(
+            "id", "weight", F.col("g.gram").alias("gram")
+        ),
+        "prefixes",
+    )
 
-
-def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all linked ``texts`` (id, doc_id, size, counted), though not every link."""
-    entries = _prefixes(docs, texts)
     typical = entries.groupBy("gram").agg(F.max_by("id", F.struct("weight", "id")).alias("a"), F.count("*").alias("n"))
-    stars = entries.join(typical.filter("n > 1"), "gram").filter("a <> id").select("a", F.col("id").alias("b")).distinct()
-    stars = stored(stars, "stars")
-    candidates = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
-    fragments = _fragments(docs, texts.join(candidates, "id"))
+    stars = entries.join(typical.filter("n > 1").drop("n"), "gram").filter("a <> id").select("a", F.col("id").alias("b")).distinct()
     stars = stored(_overlaps(stars, fragments), "star_overlaps")
     links = stars.filter("linked").select("a", "b")
 
@@ -142,8 +138,7 @@ def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     # Every pair that shares a prefix shingle was compared with the same typical text, which now brings it together once.
     labelled = stored(
         stars.select("a", F.col("b").alias("id"), "overlap")
-        .join(texts.select("id", "size"), "id")
-        .join(entries.select("id", "shared").distinct(), "id")
+        .join(sets.select("id", "size", "shared"), "id")
         .join(groups, F.col("id") == F.col("node"), "left")
         .select("a", "id", "size", "shared", "overlap", F.coalesce("component", "id").alias("group")),
         "labelled_texts",
@@ -172,17 +167,13 @@ def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id of its group)."""
     docs = docs.select("doc_id", "text")
-    keyed = stored(_sets(docs).drop("grams"), "shingle_sets")
-    texts = stored(
-        keyed.filter("doc_id is not null and size > 0")
-        .groupBy("id")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.max("counted").alias("counted")),
-        "texts",
-    )
-    groups = connected_components(_links(docs, texts))
+    low = stored(_sets(docs).withColumn("grams", F.filter("grams", lambda gram: gram < LOW)), "shingle_sets")
+    keyed, low = low.drop("grams"), low.filter("size > 0")
+    groups = stored(connected_components(_links(docs, _not_alone(low))), "text_groups")
+    texts = keyed.filter("doc_id is not null and size > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
     named = stored(
         texts.join(groups, F.col("id") == F.col("node"), "left").select("id", "doc_id", F.coalesce("component", "id").alias("group")),
-        "text_groups",
+        "texts",
     )
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return keyed.join(named.drop("doc_id").join(smallest, "group"), "id", "left").select(
