@@ -100,7 +100,7 @@ def _links(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect all linked ``texts`` (id, doc_id), though not every link."""
     wanted = stored(texts.select("doc_id").distinct(), "candidate_ids")
     whole = _sets(docs.join(broadcast_up_to(wanted, BROADCAST_IDS), "doc_id", "left_semi"))
-    whole = stored(whole.filter("size > 0").select("id", "size", "grams").dropDuplicates(["id"]), "whole_sets")
+    whole = stored(whole.select("id", "size", "grams").dropDuplicates(["id"]), "whole_sets")
     grams = whole.select("id", "size", F.explode("grams").alias("gram"))
     shared = stored(grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1"), "shared_shingles")
     # What is left is few: texts that consist mostly of shingles found elsewhere.
