@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxolink.session import setting
+
 #: Longest name that is indexed by variants.
 LONG = 60
 
@@ -71,15 +73,20 @@ def nearest_names(names: DataFrame, known: DataFrame, most: int = 2) -> DataFram
     """(name, near, distance): the names in ``known`` at the least distance, if that is ``most`` or less.
 
     Both tables have a column ``name`` without repeats or nulls.  Equally near ones all count.
+
+    Keys are shuffled as hashes, since the distance of every pair is checked anyway.  The variants
+    take far more room than the names that they come from, from which Spark estimates their size,
+    so tables are merged and never broadcast through the driver.
     """
-    known = known.select(F.col("name").alias("near"))
-    found = names.join(known, names["name"] == known["near"]).select("name", "near", F.lit(0).alias("distance")).checkpoint()
-    left = names.select("name").join(found, "name", "left_anti").checkpoint()
-    for edits in range(1, most + 1):
-        index = known.select("near", F.explode(_keys(F.col("near"), edits, True)).alias("key"))
-        sought = left.select("name", F.explode(_keys(F.col("name"), edits, False)).alias("key"))
-        pairs = sought.join(index, "key").select("name", "near").distinct()
-        close = pairs.where(F.levenshtein("name", "near") <= edits).withColumn("distance", F.lit(edits)).checkpoint()
-        found = found.unionByName(close)
-        left = left.join(close, "name", "left_anti").checkpoint()
+    with setting(names.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        known = known.select(F.col("name").alias("near"))
+        found = names.join(known, names["name"] == known["near"]).select("name", "near", F.lit(0).alias("distance")).checkpoint()
+        left = names.select("name").join(found, "name", "left_anti").checkpoint()
+        for edits in range(1, most + 1):
+            index = known.select("near", F.explode(_keys(F.col("near"), edits, True)).alias("key")).select("near", F.xxhash64("key").alias("key"))
+            sought = left.select("name", F.explode(_keys(F.col("name"), edits, False)).alias("key")).select("name", F.xxhash64("key").alias("key"))
+            pairs = sought.join(index, "key").select("name", "near").distinct()
+            close = pairs.where(F.levenshtein("name", "near") <= edits).withColumn("distance", F.lit(edits)).checkpoint()
+            found = found.unionByName(close)
+            left = left.join(close, "name", "left_anti").checkpoint()
     return found

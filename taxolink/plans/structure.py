@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from taxolink.operators import reach
 from taxolink.operators.near_names import nearest_names
 from taxolink.plans.wiki import link_graph
+from taxolink.session import setting
 
 
 def link_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,10 +51,11 @@ def _plain(name: Column) -> Column:
 
 def dead_link_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Existing pages that a link target without a page probably means, by their names."""
-    g = link_graph(spark, folder)
-    titles = g.pages.select(F.col("id").alias("suggestion"), _plain(F.col("id")).alias("near"))
-    targets = g.link_counts.select(F.col("dst").alias("id")).distinct().join(g.pages, "id", "left_anti")
-    name = _plain(F.regexp_extract("id", r"(?s)^[^|#]*", 0))
-    dead = targets.select(F.col("id").alias("target"), name.alias("name")).where("name <> ''").checkpoint()
-    found = nearest_names(dead.select("name").distinct(), titles.select(F.col("near").alias("name")).distinct())
-    return dead.join(found, "name").join(titles, "near").select("target", "suggestion", "distance")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        g = link_graph(spark, folder)
+        titles = g.pages.select(F.col("id").alias("suggestion"), _plain(F.col("id")).alias("near"))
+        targets = g.link_counts.select(F.col("dst").alias("id")).distinct().join(g.pages, "id", "left_anti")
+        name = _plain(F.regexp_extract("id", r"(?s)^[^|#]*", 0))
+        dead = targets.select(F.col("id").alias("target"), name.alias("name")).where("name <> ''").checkpoint()
+        found = nearest_names(dead.select("name").distinct(), titles.select(F.col("near").alias("name")).distinct())
+        return dead.join(found, "name").join(titles, "near").select("target", "suggestion", "distance").checkpoint()

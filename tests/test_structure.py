@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxolink.operators import near_names as N
 from taxolink.operators import pagerank as PR
@@ -113,6 +114,18 @@ def test_nearest_names_match_all_pairs(spark, monkeypatch):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_name_variants_are_not_broadcast(spark, monkeypatch):
+    known = spark.range(100).select((F.col("id") * 7919 + 10**9).cast("string").alias("name"))
+    plans, checkpoint = [], type(known).checkpoint
+    monkeypatch.setattr(type(known), "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    N.nearest_names(known.select(F.concat("name", F.lit("x")).alias("name")), known)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.fixture(scope="module")
 def folder(data_dir):
     return str(data_dir / "sf0.001")
