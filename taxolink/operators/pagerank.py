@@ -11,7 +11,9 @@ sum to one and the base term does not depend on the graph size.
 
 Plan per round
 --------------
-The weighted edge table ``(src, dst, w)`` is loop-invariant.  It is pruned
+Pages are numbered once, and the rounds join, sort and shuffle these numbers instead of titles.
+The number of partitions follows the number of edges, so that a small graph costs few tasks a
+round.  The weighted edge table ``(src, dst, w)`` is loop-invariant.  It is pruned
 once to targets in P and saved as a reliable checkpoint, then hash
 partitioned by source, sorted and cached; the page table is laid out the
 same way by id.  A cached plan keeps its partitioning under adaptive
@@ -47,13 +49,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxolink.session import checkpoint_dir, fixed_layout_execution, numbered_folders, replanning, shuffle_partitions
+from taxolink.session import checkpoint_dir, fixed_layout_execution, numbered_folders, replanning, setting, shuffle_partitions
 
 DAMPING = 0.85
 BASE = 7.5e-7
 ROUNDS = 50
 #: Edges that a page may have before it can be a hub.
 HUB_EDGES = 10_000
+#: Edges that a partition of the rounds holds, if that leaves no core idle.
+PARTITION_EDGES = 500_000
 
 
 def contributions(edges: DataFrame, ranks: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -137,6 +141,16 @@ class Layout:
     n: int
     by: tuple[str, ...]
     hubs: DataFrame | None = None  # (*by, src, parts), at most n rows
+    names: DataFrame | None = None  # (page, and the columns of the nodes), if ids are page numbers
+
+    def named(self, ranks: DataFrame, *cols: str) -> DataFrame:
+        """``ranks`` with the names of numbered pages and their columns ``cols``."""
+        if self.names is None:
+            return ranks
+        return ranks.withColumnRenamed("id", "page").join(self.names.select("page", "id", *cols), "page")
+
+    def step(self, ranks: DataFrame, damping: float, base: float) -> DataFrame:
+        return step(self.pages, self.edges, ranks, damping, base, self.by, self.hubs)
 
     def release(self) -> None:
         self.pages.unpersist()
@@ -171,6 +185,32 @@ def prepare(
         page_ids = pages.select(*keys, *carry).checkpoint()
         targets = page_ids.select(*by, F.col("id").alias("dst"))
         kept = edges.select(*by, "src", "dst", "w", *carry).join(targets, [*by, "dst"], "left_semi").checkpoint()
+    return _laid_out(page_ids, kept, n, by, hub_edges)
+
+
+def _numbered(nodes: DataFrame, edges: DataFrame, by: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> Layout:
+    """The layout of :func:`prepare` with a number for each page of each ``by`` group as its id.
+
+    Columns of ``nodes`` named in ``carry`` are kept on both tables.
+    """
+    spark = nodes.sparkSession
+    checkpoint_dir(spark)
+    with replanning(spark, True):
+        names = nodes.withColumn("page", F.monotonically_increasing_id()).checkpoint()
+        sources = names.select(*by, F.col("id").alias("src"), F.col("page").alias("_from"), *carry)
+        targets = names.select(*by, F.col("id").alias("dst"), F.col("page").alias("_to"))
+        met = edges.select(*by, "src", "dst", "w").join(targets, [*by, "dst"]).join(sources, [*by, "src"])
+        kept = met.select(F.col("_from").alias("src"), F.col("_to").alias("dst"), "w", *carry).checkpoint()
+        n = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, kept.count() // PARTITION_EDGES))
+    lay = _laid_out(names.select(F.col("page").alias("id"), *carry), kept, n, (), HUB_EDGES)
+    lay.names = names
+    return lay
+
+
+def _laid_out(page_ids: DataFrame, kept: DataFrame, n: int, by: tuple[str, ...], hub_edges: int) -> Layout:
+    """Both tables in ``n`` partitions by page id, the edges of hubs dealt over several."""
+    keys = [*by, "id"]
+    with replanning(kept.sparkSession, True):
         hubs = _hubs(kept, n, by, hub_edges)
     laid_pages = _partitioned(page_ids, n, keys).cache()
     meet = [*by, "src"]
@@ -213,15 +253,14 @@ def _write_round(ranks: DataFrame, state_dir: str, t: int, by: tuple[str, ...],
     marked.write.mode("overwrite").parquet(f"{state_dir}/round={t}")
 
 
-def _write_rounds(rounds: list[tuple[int, DataFrame]], state_dir: str, by: tuple[str, ...], mark: int) -> None:
+def _write_rounds(rounds: list[tuple[int, DataFrame]], state_dir: str, by: tuple[str, ...], mark: int, lay: Layout) -> None:
     """Store several rounds in one job, replacing only those rounds' folders."""
-    columns = [*by, "id", "rank", F.lit(mark).cast("long").alias("graph")]
-    parts = [r.select(*columns, F.lit(t).cast("int").alias("round")) for t, r in rounds]
+    parts = [r.withColumn("round", F.lit(t).cast("int")) for t, r in rounds]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
     (
-        rows.write.mode("overwrite")
+        lay.named(rows, *by).select(*by, "id", "rank", F.lit(mark).cast("long").alias("graph"), "round").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("round")
         .parquet(state_dir)
@@ -262,40 +301,42 @@ def _iterate(
     spark = nodes.sparkSession
     by = tuple(by)
     keys = [*by, "id"]
-    own_layout = layout is None
-    lay = layout or prepare(nodes, edges, by)
+    lay = layout or _numbered(nodes.select(*keys, "rank"), edges, by)
     start = 0
-    ranks = nodes.select(*keys, "rank")
+    ranks = nodes.select(*keys, "rank") if lay.names is None else lay.names.select(F.col("page").alias("id"), "rank")
     if state_dir is not None:
         mark = _graph_mark(nodes, edges, by, damping, base)
         start = min(_finished_rounds(spark, state_dir, mark), iterations) if resume else 0
         if start:
             ranks = read_round(spark, state_dir, start, by)
+            if lay.names is not None:
+                ranks = ranks.join(lay.names.select(*keys, "page"), keys).select(F.col("page").alias("id"), "rank")
         else:
             owner = spark.range(1).select(F.lit(mark).cast("long").alias("graph"))
             owner.write.mode("overwrite").parquet(f"{state_dir}/_graph")
             if keep_round_zero:
-                _write_round(ranks, state_dir, 0, by, mark)
-    ranks = _partitioned(ranks, lay.n, keys).checkpoint()
+                _write_round(nodes, state_dir, 0, by, mark)
     pending: list[tuple[int, DataFrame]] = []
-    for t in range(start + 1, iterations + 1):
-        ranks = step(lay.pages, lay.edges, ranks, damping, base, by, lay.hubs)
-        if state_dir is None:
-            if t % checkpoint_every == 0 or t == iterations:
-                ranks = ranks.checkpoint()
-            continue
-        # Every stored round is a checkpoint first, so storing reads files.
-        ranks = ranks.checkpoint()
-        pending.append((t, ranks))
-        if len(pending) >= store_every or t == iterations:
-            if len(pending) == 1:
-                _write_round(ranks, state_dir, t, by, mark)
-            else:
-                _write_rounds(pending, state_dir, by, mark)
-            pending = []
-    if own_layout:
+    with setting(spark, "spark.sql.shuffle.partitions", str(lay.n)):
+        for t in range(start + 1, iterations + 1):
+            ranks = lay.step(ranks, damping, base)
+            if state_dir is None:
+                if t % checkpoint_every == 0 and t < iterations:
+                    ranks = ranks.checkpoint()
+                continue
+            # Every stored round is a checkpoint first, so storing reads files.
+            ranks = ranks.checkpoint()
+            pending.append((t, ranks))
+            if len(pending) >= store_every or t == iterations:
+                if len(pending) == 1:
+                    _write_round(lay.named(ranks, *by), state_dir, t, by, mark)
+                else:
+                    _write_rounds(pending, state_dir, by, mark, lay)
+                pending = []
+        result = lay.named(ranks, *by).select(*keys, "rank").checkpoint()
+    if layout is None:
         lay.release()
-    return ranks
+    return result
 
 
 def _iterate_staggered(
@@ -318,23 +359,22 @@ def _iterate_staggered(
     keys = [*by, "id"]
     total = nodes.agg(F.max("todo").alias("t")).collect()[0]["t"] or 0
     init = nodes.select(*keys, "rank", (F.lit(total) - F.col("todo")).alias("_start")).checkpoint()
-    groups = init.select(*by, "_start").distinct()
     # The distinct start rounds: at most one per possible round count.
-    starts = sorted({r["_start"] for r in groups.select("_start").distinct().collect()})
-    lay = prepare(init, edges.join(groups, list(by)), by, carry=("_start",))
+    starts = sorted({r["_start"] for r in init.select("_start").distinct().collect()})
+    lay = _numbered(init, edges, by, carry=("_start",))
+    entering = lambda t: lay.names.where(F.col("_start") == t).select(F.col("page").alias("id"), "rank")
     ranks = None
-    for t in range(1, total + 1):
-        if (t - 1) in starts:
-            joining = init.where(F.col("_start") == t - 1).select(*keys, "rank")
-            ranks = joining if ranks is None else ranks.unionByName(joining)
-        active = F.col("_start") < t
-        ranks = step(lay.pages.where(active), lay.edges.where(active), ranks, damping, base, by, lay.hubs)
-        if t % checkpoint_every == 0 or t == total:
-            ranks = ranks.checkpoint()
-    finished = init.where(F.col("_start") == total).select(*keys, "rank")
-    out = finished if ranks is None else ranks.unionByName(finished)
-    todo = (F.lit(total) - F.col("_start")).cast("int").alias("todo")
-    result = out.join(groups, list(by)).select(*keys, "rank", todo).checkpoint()
+    with setting(nodes.sparkSession, "spark.sql.shuffle.partitions", str(lay.n)):
+        for t in range(1, total + 1):
+            if (t - 1) in starts:
+                ranks = entering(t - 1) if ranks is None else ranks.unionByName(entering(t - 1))
+            active = F.col("_start") < t
+            ranks = step(lay.pages.where(active), lay.edges.where(active), ranks, damping, base, hubs=lay.hubs)
+            if t % checkpoint_every == 0 or t == total:
+                ranks = ranks.checkpoint()
+        out = entering(total) if ranks is None else ranks.unionByName(entering(total))
+        todo = (F.lit(total) - F.col("_start")).cast("int").alias("todo")
+        result = lay.named(out, *by, "_start").select(*keys, "rank", todo).checkpoint()
     lay.release()
     return result
 
@@ -350,23 +390,49 @@ def _iterate_to_fixed_point(
 ) -> tuple[DataFrame, int]:
     """Iterate to the limit of the recurrence; returns (scores, rounds run).
 
+    Every score ends within ``tolerance`` of its limit, relative to it; see ``_settle``.
     A round shrinks the distance to the limit by ``damping`` in the L1 norm.
     Starting from ``base`` everywhere, N pages are at most N * base /
-    (1 - damping) away from it, so the number of rounds that brings every
-    score within ``tolerance`` of the smallest possible one is known
-    beforehand: about 225 for 10^9 pages.
+    (1 - damping) away from it, which bounds the number of rounds beforehand.
+    """
+    by = tuple(by)
+    lay = _numbered(nodes.select(*by, "id"), edges, by)
+    ranks = lay.pages.withColumn("rank", F.lit(base)).checkpoint()
+    n = max(lay.pages.count(), 1)
+    most = math.ceil(math.log(n / ((1.0 - damping) * tolerance)) / -math.log(damping))
+    return _settle(lay, ranks, most, damping, base, tolerance, checkpoint_every, by)
+
+
+def _moved(before: DataFrame, after: DataFrame) -> tuple[float, float]:
+    """The sum and the greatest of the changes of the pages' scores."""
+    change = F.abs(F.col("new") - F.col("rank"))
+    total, most = before.join(after.withColumnRenamed("rank", "new"), "id").agg(F.sum(change), F.max(change)).first()
+    return total or 0.0, most or 0.0
+
+
+def _settle(
+    lay: Layout, ranks: DataFrame, most: int, damping: float, base: float, tolerance: float, every: int, by: tuple[str, ...] = ()
+) -> tuple[DataFrame, int]:
+    """Rounds from ``ranks`` until every score is within ``tolerance`` of its limit, relative to it, ``most`` at most.
+
+    The limit is the sum of the base terms that all rounds pass on.  If no score changed by more
+    than ``tolerance * base`` over the last rounds, then all later rounds together change a score
+    by no more than ``tolerance`` times what they pass on of the base terms, a part of its limit.
+    So the rounds needed don't grow with the number of pages.
     """
-    lay = prepare(nodes, edges, by)
-    pages, e = lay.pages, lay.edges
-    ranks = pages.withColumn("rank", F.lit(base)).checkpoint()
-    n = max(pages.count(), 1)
-    rounds = math.ceil(math.log(n / ((1.0 - damping) * tolerance)) / -math.log(damping))
-    for t in range(1, rounds + 1):
-        ranks = step(pages, e, ranks, damping, base, by, lay.hubs)
-        if t % checkpoint_every == 0 or t == rounds:
+    t = 0
+    with setting(lay.pages.sparkSession, "spark.sql.shuffle.partitions", str(lay.n)):
+        while t < most:
+            before = ranks
+            for _ in range(min(every, most - t)):
+                ranks = lay.step(ranks, damping, base)
+                t += 1
             ranks = ranks.checkpoint()
+            if t < most and _moved(before, ranks)[1] <= tolerance * base:
+                break
+        result = lay.named(ranks, *by).select(*by, "id", "rank").checkpoint()
     lay.release()
-    return ranks, rounds
+    return result, t
 
 
 def _rounds_within(distance: float, damping: float, tolerance: float) -> int:
@@ -386,22 +452,18 @@ def _update_to_fixed_point(
     """Limit scores of a changed graph from the limit scores (id, rank) of an earlier one.
 
     The first round shows how far the old scores are from solving the new graph.  That
-    distance, not the number of pages, tells how many rounds are needed: none if nothing
+    distance, not the number of pages, bounds the rounds needed: none if nothing
     changed, and fewer the less did.
     """
-    lay = prepare(pages.select("id"), edges)
-    known = lay.pages.join(before, "id", "left")
-    ranks = known.select("id", F.coalesce("rank", F.lit(base)).alias("rank")).checkpoint()
-    after = step(lay.pages, lay.edges, ranks, damping, base, hubs=lay.hubs).checkpoint()
-    moved = ranks.join(after.withColumnRenamed("rank", "new"), "id").agg(F.sum(F.abs(F.col("new") - F.col("rank")))).first()[0] or 0.0
-    rounds = _rounds_within(damping * moved / (1.0 - damping), damping, tolerance * base)
-    ranks = after
-    for t in range(1, rounds + 1):
-        ranks = step(lay.pages, lay.edges, ranks, damping, base, hubs=lay.hubs)
-        if t % checkpoint_every == 0 or t == rounds:
-            ranks = ranks.checkpoint()
-    lay.release()
-    return ranks, rounds + 1
+    known = pages.select("id").join(before, "id", "left").select("id", F.coalesce("rank", F.lit(base)).alias("rank"))
+    lay = _numbered(known, edges)
+    ranks = lay.names.select(F.col("page").alias("id"), "rank")
+    with setting(pages.sparkSession, "spark.sql.shuffle.partitions", str(lay.n)):
+        after = lay.step(ranks, damping, base).checkpoint()
+        moved, greatest = _moved(ranks, after)
+    most = 0 if greatest <= tolerance * base else _rounds_within(damping * moved / (1.0 - damping), damping, tolerance * base)
+    result, rounds = _settle(lay, after, most, damping, base, tolerance, checkpoint_every)
+    return result, rounds + 1
 
 
 def update_to_fixed_point(pages: DataFrame, edges: DataFrame, before: DataFrame, *args, **kwargs) -> tuple[DataFrame, int]:

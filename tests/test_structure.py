@@ -197,3 +197,23 @@ def test_an_update_without_changes_takes_one_round(spark):
     after, rounds = PR.update_to_fixed_point(nodes, edges, before)
     assert rounds == 1 < full
     assert {r["id"]: r["rank"] for r in after.collect()} == pytest.approx({"a": 5e-6, "b": 5e-6}, rel=1e-9)
+
+
+def test_rounds_to_the_limit_do_not_grow_with_the_pages(spark):
+    def limits(pairs):
+        links = spark.range(pairs).select(F.concat(F.lit("a"), "id").alias("src"), F.concat(F.lit("b"), "id").alias("dst"), F.lit(1.0).alias("w"))
+        return PR.iterate_to_fixed_point(links.select(F.explode(F.array("src", "dst")).alias("id")), links)
+
+    few, many = limits(2), limits(5000)
+    assert few[1] == many[1]
+    assert {round(r["rank"] * 1e9, 6) for r in many[0].select("rank").distinct().collect()} == {750.0, 1387.5}
+
+
+def test_rounds_join_page_numbers(spark):
+    nodes = spark.createDataFrame([(1, "a", 0.1), (1, "b", 0.1), (2, "a", 0.3)], "run int, id string, rank double")
+    edges = spark.createDataFrame([(1, "a", "b", 1.0), (1, "b", "c", 1.0), (2, "a", "a", 1.0)], "run int, src string, dst string, w double")
+    lay = PR._numbered(nodes, edges, ("run",))
+    assert dict(lay.edges.dtypes) == {"src": "bigint", "dst": "bigint", "w": "double"} and lay.edges.count() == 2
+    lay.release()
+    found = {(r["run"], r["id"]): r["rank"] for r in PR.iterate(nodes, edges, 1, by=("run",)).collect()}
+    assert found == pytest.approx({(1, "a"): PR.BASE, (1, "b"): PR.BASE + 0.085, (2, "a"): PR.BASE + 0.255})
