@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxolink.session import stored, work_dir
+from taxolink.session import fixed_layout_execution, setting, shuffle_partitions, stored, work_dir
+
+#: Pairs of neighbours that a partition holds, if that leaves no core idle.
+PARTITION_PAIRS = 500_000
 
 
 def distances(links: DataFrame, start: DataFrame) -> DataFrame:
@@ -105,18 +108,32 @@ def core_numbers(links: DataFrame) -> DataFrame:
     Starts from the number of neighbours.  Each round lowers a node to the greatest k for
     which k neighbours have k or more; what stays is the core number.  Neighbours are
     counted by value before they meet, so a node with very many sends few rows.
+
+    The rounds join numbers instead of ids.  The neighbours stay where they are and only the
+    values move, between the executors: a broadcast would pass through the driver every round.
     """
+    spark = links.sparkSession
     pairs = links.where("src <> dst").select("src", "dst")
     pairs = stored(pairs.union(pairs.select("dst", "src")).distinct().toDF("node", "other"), "neighbours")
-    degree = stored(pairs.groupBy("node").agg(F.count("*").alias("n_neighbours")), "degrees")
-    cores = degree.select("node", F.col("n_neighbours").alias("core"))
+    degree = pairs.groupBy("node").agg(F.count("*").alias("n_neighbours")).withColumn("number", F.monotonically_increasing_id())
+    degree = stored(degree, "degrees")
+    n = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, pairs.count() // PARTITION_PAIRS))
     downwards = Window.partitionBy("node").orderBy(F.desc("value"))
-    while True:
-        of_others = pairs.join(cores.toDF("other", "value"), "other")
-        counted = of_others.groupBy("node", "value").agg(F.count("*").alias("n"))
-        at_least = counted.select("node", F.least("value", F.sum("n").over(downwards)).alias("k"))
-        lower = at_least.groupBy("node").agg(F.max("k").alias("k"))
-        after = stored(cores.join(lower, "node").select("node", F.least("core", "k").alias("core"), (F.col("k") < F.col("core")).alias("moved")), "cores")
-        cores = after.select("node", "core")
-        if after.where("moved").isEmpty():
-            return degree.join(cores, "node").select("node", "n_neighbours", F.col("core").cast("int").alias("core"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        ends = [degree.select(F.col("node").alias(c), F.col("number").alias(f"_{c}")) for c in ("node", "other")]
+        numbered = stored(pairs.join(ends[0], "node").join(ends[1], "other").select("_node", "_other").toDF("node", "other"), "neighbours")
+        with fixed_layout_execution(spark), setting(spark, "spark.sql.shuffle.partitions", str(n)):
+            near = numbered.repartition(n, "other").sortWithinPartitions("other").cache()
+            cores = degree.select(F.col("number").alias("node"), F.col("n_neighbours").alias("core"))
+            moved = True
+            while moved:
+                of_others = near.join(cores.toDF("other", "value"), "other")
+                counted = of_others.groupBy("node", "value").agg(F.count("*").alias("n"))
+                at_least = counted.select("node", F.least("value", F.sum("n").over(downwards)).alias("k"))
+                lower = at_least.groupBy("node").agg(F.max("k").alias("k"))
+                after = stored(cores.join(lower, "node").select("node", F.least("core", "k").alias("core"), (F.col("k") < F.col("core")).alias("moved")), "cores")
+                cores = after.select("node", "core")
+                moved = not after.where("moved").isEmpty()
+            near.unpersist()
+    found = degree.join(cores.toDF("number", "core"), "number")
+    return found.select("node", "n_neighbours", F.col("core").cast("int").alias("core"))

@@ -126,6 +126,13 @@ def test_name_variants_are_not_broadcast(spark, monkeypatch):
     assert plans and not any("Broadcast" in plan for plan in plans)
 
 
+def test_core_values_are_not_broadcast(table, monkeypatch):
+    plans, stored = [], RE.stored
+    monkeypatch.setattr(RE, "stored", lambda df, name: plans.append(plan_of(df)) or stored(df, name))
+    RE.core_numbers(table)
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.fixture(scope="module")
 def folder(data_dir):
     return str(data_dir / "sf0.001")
