@@ -35,13 +35,17 @@ def circular_taxa(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_cores(spark: SparkSession, folder: str) -> DataFrame:
-    """How densely interlinked the surroundings of each page are, as its core number."""
-    g = link_graph(spark, folder)
-    cores = reach.core_numbers(g.page_links()).withColumnRenamed("node", "id")
+    """How densely interlinked the surroundings of each page are, as its core number.
+
+    No table is broadcast, as all of it would pass through the driver.
+    """
     zero = F.lit(0)
-    return g.pages.select("id").join(cores, "id", "left").select(
-        "id", F.coalesce("n_neighbours", zero.cast("long")).alias("n_neighbours"), F.coalesce("core", zero).alias("core")
-    )
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        g = link_graph(spark, folder)
+        cores = reach.core_numbers(g.page_links()).withColumnRenamed("node", "id")
+        return g.pages.select("id").join(cores, "id", "left").select(
+            "id", F.coalesce("n_neighbours", zero.cast("long")).alias("n_neighbours"), F.coalesce("core", zero).alias("core")
+        ).checkpoint()
 
 
 def _plain(name: Column) -> Column:

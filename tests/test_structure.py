@@ -178,6 +178,10 @@ def test_link_cores(spark, folder, graph):
         assert sum(rows[q][1] > core for q in near[p]) <= core
 
 
+def test_link_cores_broadcast_no_table(spark, folder):
+    assert "Broadcast" not in structure.link_cores(spark, folder)._jdf.queryExecution().toString()
+
+
 def test_dead_link_suggestions(spark, folder, graph):
     plain = lambda name: re.sub(r"[\s:_]", " ", name.lower()).strip(" ")
     titles = {t: plain(t) for t in graph}
