@@ -59,8 +59,8 @@ def accepted_records(records: DataFrame, keyword: str = P.KEYWORD, normalize_tit
     by '_', like link targets, so that both spellings of a page meet.
     """
     df = filter_keyword(filter_ascii(records), "raw", keyword)
-    df = df.withColumn("title", T.trim_spaces(T.last_title("raw")))
-    df = drop_untitled(exclude_namespaces(df))
+    kept = lambda t: F.when(~T.has_namespace_marker(t) & (F.length(t) > 0), t)
+    df = df.withColumn("title", T.once(T.trim_spaces(T.last_title("raw")), kept)).where(F.col("title").isNotNull())
     if normalize_titles:
         df = df.withColumn("title", T.normalize_link("title"))
     return df

@@ -13,6 +13,7 @@ from fixtures import (
 )
 from pyspark.sql import functions as F
 
+from taxolink.functions import text as T
 from taxolink.operators import graph as G
 from taxolink.operators import pagerank as PR
 from taxolink.operators import ranking as RK
@@ -155,3 +156,8 @@ def test_rank_pages_on_a_dataframe(records):
     everyone = wiki.rank_pages(records, hidden=[]).orderBy("pos").collect()
     assert [r["pos"] for r in everyone] == list(range(1, 7))
     assert "section" in {r["id"] for r in everyone}
+
+
+def test_a_value_used_twice_is_computed_once(spark):
+    same = T.once(F.rand(), lambda x: x == x + 0)
+    assert spark.range(100).where(same).count() == 100
