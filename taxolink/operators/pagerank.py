@@ -34,7 +34,7 @@ Lineage is cut every ``checkpoint_every`` rounds with a reliable checkpoint in
 the session's checkpoint folder, so a lost executor costs at most that many
 rounds of recomputation and the plan stays small.  With ``state_dir`` every
 round is also written out as ``round=t``, replacing what an earlier run left
-there.  Each stored round carries a mark of its graph and parameters.  A later
+there, and the next one reads it.  Each stored round carries a mark of its graph and parameters.  A later
 call with ``resume`` continues from the last round in a row that has the mark of
 the graph at hand, so it never picks up rounds that an earlier run over another
 graph left behind.
@@ -141,7 +141,7 @@ class Layout:
     n: int
     by: tuple[str, ...]
     hubs: DataFrame | None = None  # (*by, src, parts), at most n rows
-    names: DataFrame | None = None  # (page, and the columns of the nodes), if ids are page numbers
+    names: DataFrame | None = None  # (page, and the columns of the nodes), laid out by page, if ids are page numbers
 
     def named(self, ranks: DataFrame, *cols: str) -> DataFrame:
         """``ranks`` with the names of numbered pages and their columns ``cols``."""
@@ -153,8 +153,9 @@ class Layout:
         return step(self.pages, self.edges, ranks, damping, base, self.by, self.hubs)
 
     def release(self) -> None:
-        self.pages.unpersist()
-        self.edges.unpersist()
+        for table in (self.pages, self.edges, self.names):
+            if table is not None:
+                table.unpersist()
 
 
 def _hubs(edges: DataFrame, n: int, by: tuple[str, ...], hub_edges: int) -> DataFrame | None:
@@ -203,7 +204,7 @@ def _numbered(nodes: DataFrame, edges: DataFrame, by: tuple[str, ...] = (), carr
         kept = met.select(F.col("_from").alias("src"), F.col("_to").alias("dst"), "w", *carry).checkpoint()
         n = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, kept.count() // PARTITION_EDGES))
     lay = _laid_out(names.select(F.col("page").alias("id"), *carry), kept, n, (), HUB_EDGES)
-    lay.names = names
+    lay.names = _partitioned(names, n, ["page"]).cache()
     return lay
 
 
@@ -249,7 +250,8 @@ def _finished_rounds(spark, state_dir: str, mark: int) -> int:
 
 def _write_round(ranks: DataFrame, state_dir: str, t: int, by: tuple[str, ...], mark: int) -> None:
     """Store round ``t`` as its own partition folder, replacing only that round."""
-    marked = ranks.select(*by, "id", "rank", F.lit(mark).cast("long").alias("graph"))
+    number = [c for c in ranks.columns if c == "page"]
+    marked = ranks.select(*by, "id", "rank", F.lit(mark).cast("long").alias("graph"), *number)
     marked.write.mode("overwrite").parquet(f"{state_dir}/round={t}")
 
 
@@ -324,14 +326,19 @@ def _iterate(
                 if t % checkpoint_every == 0 and t < iterations:
                     ranks = ranks.checkpoint()
                 continue
-            # Every stored round is a checkpoint first, so storing reads files.
+            if store_every == 1:
+                # The next round reads the stored one, so each is written once.
+                named = lay.named(ranks, *by)
+                _write_round(named, state_dir, t, by, mark)
+                number = "id" if lay.names is None else "page"
+                kept = spark.read.schema(named.schema).parquet(f"{state_dir}/round={t}")
+                ranks = kept.select(*lay.by, F.col(number).alias("id"), "rank")
+                continue
+            # Rounds stored together are checkpoints first, so storing reads files.
             ranks = ranks.checkpoint()
             pending.append((t, ranks))
             if len(pending) >= store_every or t == iterations:
-                if len(pending) == 1:
-                    _write_round(lay.named(ranks, *by), state_dir, t, by, mark)
-                else:
-                    _write_rounds(pending, state_dir, by, mark, lay)
+                _write_rounds(pending, state_dir, by, mark, lay)
                 pending = []
         result = lay.named(ranks, *by).select(*keys, "rank").checkpoint()
     if layout is None:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from taxolink.operators import near_names as N
 from taxolink.operators import pagerank as PR
 from taxolink.operators import reach as RE
 from taxolink.plans import snapshots, structure, wiki
+from taxolink.session import checkpoint_dir
 
 
 def reachable(links):
@@ -228,3 +230,16 @@ def test_rounds_join_page_numbers(spark):
     lay.release()
     found = {(r["run"], r["id"]): r["rank"] for r in PR.iterate(nodes, edges, 1, by=("run",)).collect()}
     assert found == pytest.approx({(1, "a"): PR.BASE, (1, "b"): PR.BASE + 0.085, (2, "a"): PR.BASE + 0.255})
+
+
+def test_stored_rounds_need_no_checkpoints(spark, scratch):
+    nodes = spark.createDataFrame([("a", 0.1), ("b", 0.2)], "id string, rank double")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, w double")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+
+    def checkpoints(rounds):
+        before = len(list(folder.glob("rdd-*")))
+        PR.iterate(nodes, edges, rounds, state_dir=f"{scratch}/{rounds}")
+        return len(list(folder.glob("rdd-*"))) - before
+
+    assert 0 < checkpoints(2) == checkpoints(6)
