@@ -6,8 +6,8 @@ progress in ``checkpoint``; the last two update stored tables below ``out``:
 * graph and in-degrees: running page and link counts in Spark's state store;
   late records count whenever they arrive;
 * filter counts: running counts per (snapshot, revision day);
-* matrix product: operand cells merged by greatest value, and only the
-  product rows and columns whose cells changed are recomputed;
+* matrix product: operand cells merged by greatest value; a batch builds only
+  the terms that its cells bring, and the product is read from their sums;
 * dump scan: per file, the text of the one record still open is kept as
   stream state, so records are emitted once their end tag arrives.
 
@@ -84,39 +84,67 @@ def stream_filter_counts(spark: SparkSession, source: str, schema: StructType, c
 # ---------------------------------------------------------------- matrix product
 
 
+_CELL = ["problem_id", "i", "j"]
+_PRODUCT = (["problem_id"], "k", "i", "j")
+
+
+def _operands(cells: DataFrame, problems: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored cells inside their problem's shape: (problem_id, i, k, x, ...) and (problem_id, k, j, y, ...)."""
+    live = M.clip_to_shape(cells, problems)
+    left, right = live.where(F.col("side") == M.LEFT), live.where(F.col("side") == M.RIGHT)
+    marks = ["since", "given"]
+    a = left.select("problem_id", "i", F.col("j").alias("k"), F.col("v").alias("x"), *marks)
+    return a, right.select("problem_id", F.col("i").alias("k"), "j", F.col("v").alias("y"), *marks)
+
+
+def _merge_cells(spark: SparkSession, entries: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Operand cells with their greatest value, the batch that brought it (since) and the first with the cell (given)."""
+    number = F.lit(batch_id).cast("long")
+    rows = M.dedupe_cells(M.split_operands(entries)).drop("n_lines").withColumns({"since": number, "given": number})
+    before = V.read(spark, path, V.latest(spark, path, before=batch_id))
+    if before is not None:
+        best = F.max(F.struct("v", (-F.col("since")).alias("since"))).alias("best")
+        merged = before.unionByName(rows).groupBy("problem_id", "side", "i", "j").agg(best, F.min("given").alias("given"))
+        rows = merged.select("problem_id", "side", "i", "j", "best.v", (-F.col("best.since")).alias("since"), "given")
+    V.write(rows, path, batch_id)
+    return V.read(spark, path, batch_id)
+
+
+def _totals(sums: DataFrame, a: DataFrame, b: DataFrame) -> DataFrame:
+    """The sums of all terms of every output cell; where an operand's value was replaced they are added up anew."""
+    merged = M.merged_sums(sums, _CELL, [F.max("stale").alias("stale")]).checkpoint()
+    anew = M.term_sums(a, b, *_PRODUCT, cells=merged.where("stale").select(*_CELL))
+    return merged.where("not stale").drop("stale").unionByName(anew)
+
+
 def update_product(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, problems: DataFrame) -> None:
-    """Merge one batch of entry lines and refresh the affected product cells."""
+    """Merge one batch of entry lines and add the terms that it brings to the sums of the product cells."""
     if batch_id not in numbered_folders(spark, f"{out}/quarantine", "batch"):
         IO.quarantine(batch).select("problem_id", "line", "reason").write.mode("overwrite").parquet(
             f"{out}/quarantine/batch={batch_id}"
         )
-    incoming = M.dedupe_cells(M.split_operands(IO.read_matrix_entries(batch))).drop("n_lines")
-    keys = ["problem_id", "side", "i", "j"]
-    prev_cells = V.read(spark, f"{out}/cells", V.latest(spark, f"{out}/cells", before=batch_id))
-    if prev_cells is None:
-        changed = incoming
-    else:
-        old = prev_cells.withColumnRenamed("v", "_old")
-        changed = incoming.join(old, keys, "left").where(F.col("_old").isNull() | (F.col("v") > F.col("_old"))).drop("_old")
-    cells = V.merge_sums(spark, f"{out}/cells", batch_id, incoming, keys, [], ["v"])
-
-    live = M.clip_to_shape(cells, problems)
-    rows = changed.where(F.col("side") == M.LEFT).select("problem_id", "i").distinct()
-    cols = changed.where(F.col("side") == M.RIGHT).select("problem_id", "j").distinct()
-    a = live.where(F.col("side") == M.LEFT).select("problem_id", "i", F.col("j").alias("k"), F.col("v").alias("x"))
-    b = live.where(F.col("side") == M.RIGHT).select("problem_id", F.col("i").alias("k"), "j", F.col("v").alias("y"))
-    # Operands are filtered before they meet, so a batch only builds terms of cells it changes.
-    product_of = lambda left, right: M.dot_products(left, right, ["problem_id"], "k", "i", "j")
-    in_rows = product_of(a.join(rows, ["problem_id", "i"], "left_semi"), b)
-    in_cols = product_of(a.join(rows, ["problem_id", "i"], "left_anti"), b.join(cols, ["problem_id", "j"], "left_semi"))
-    fresh = in_rows.unionByName(in_cols).where(F.col("v") != 0).drop("n_terms")
-    prev_product = V.read(spark, f"{out}/product", V.latest(spark, f"{out}/product", before=batch_id))
-    if prev_product is None:
-        product = fresh
-    else:
-        kept = prev_product.join(rows, ["problem_id", "i"], "left_anti").join(cols, ["problem_id", "j"], "left_anti")
-        product = kept.unionByName(fresh)
-    V.write(product.select("problem_id", "i", "j", "v"), f"{out}/product", batch_id)
+    cells = _merge_cells(spark, IO.read_matrix_entries(batch), batch_id, f"{out}/cells")
+    a, b = _operands(cells, problems)
+    fresh = F.col("since") == batch_id
+    stale = (F.col("given") < batch_id).alias("stale")
+    new_a, new_b = a.where(fresh).select("problem_id", "i", "k", "x", stale), b.where(fresh).select("problem_id", "k", "j", "y", stale)
+    a, b = a.drop("given"), b.drop("given")
+    # Every new cell meets all cells of the other side, and no two cells meet twice.
+    added = lambda left, right: M.term_sums(left, right, *_PRODUCT, more=[F.max("stale").alias("stale")])
+    sums = added(new_a, b.drop("since")).unionByName(added(a.where(~fresh).drop("since"), new_b))
+    if V.is_whole(batch_id):
+        before = V.read_parts(spark, f"{out}/sums", before=batch_id)
+        sums = sums if before is None else before.unionByName(sums)
+        sums = _totals(sums, a.drop("since"), b.drop("since")).withColumn("stale", F.lit(False))
+    V.write(sums, f"{out}/sums", batch_id)
+
+
+def stored_product(spark: SparkSession, out: str, problems: DataFrame) -> DataFrame:
+    """(problem_id, i, j, v): the non-zero product cells as the last finished batch left them."""
+    cells = V.read(spark, f"{out}/cells", V.latest(spark, f"{out}/sums"))
+    a, b = (side.drop("since", "given") for side in _operands(cells, problems))
+    totals = _totals(V.read_parts(spark, f"{out}/sums"), a, b)
+    return M.settled(totals, a, b, *_PRODUCT).where(F.col("v") != 0).drop("n_terms")
 
 
 def stream_matrix_multiply(
@@ -134,7 +162,7 @@ def stream_matrix_multiply(
     schema = StructType([StructField("problem_id", LongType()), StructField("line", StringType())])
     stream = _source(spark, source, schema, files_per_batch)
     _run_batches(stream, lambda b, i: update_product(spark, b, i, out, problems), checkpoint)
-    return V.read_latest(spark, f"{out}/product"), spark.read.parquet(f"{out}/quarantine")
+    return stored_product(spark, out, problems), spark.read.parquet(f"{out}/quarantine")
 
 
 # ---------------------------------------------------------------- dump scan

@@ -5,16 +5,19 @@ After a failure Spark replays the last batch with the same id, so an update
 must be idempotent per id.  Each update therefore writes a complete new
 version under ``<path>/v=<batch_id>`` from the newest version older than
 the batch; a replay rewrites the same version from the same inputs.
-Readers take the newest complete version.
+Readers take the newest complete version.  A table that only grows can be stored in
+parts instead, where a version holds what its batch added.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxolink.session import numbered_folders
 
+#: Versions in a row of which one is whole, if a table is stored in parts.
+PARTS = 16
+
 
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions stored under ``path``, ascending."""
@@ -34,11 +37,6 @@ def read(spark: SparkSession, path: str, version: int | None) -> DataFrame | Non
     return spark.read.parquet(f"{path}/v={version}")
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version, or None when nothing is stored yet."""
-    return read(spark, path, latest(spark, path))
-
-
 def write(df: DataFrame, path: str, version: int) -> None:
     """Store version ``version`` unless a complete copy exists.
 
@@ -50,16 +48,17 @@ def write(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/v={version}")
 
 
-def merge_sums(
-    spark: SparkSession, path: str, batch_id: int, partial: DataFrame, keys: list[str], sums: list[str], maxes: list[str] = ()
-) -> DataFrame:
-    """New version ``batch_id``: the previous version plus ``partial``, summed per key.
+def is_whole(version: int) -> bool:
+    """Whether a version of a table stored in parts holds all earlier parts too."""
+    return version % PARTS == PARTS - 1
 
-    Columns in ``sums`` are added, columns in ``maxes`` keep the greatest
-    value.  Returns the new version as stored.
+
+def read_parts(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """All rows of a table of which a version holds only what its batch added.
+
+    Every ``PARTS``-th version is whole, so a reader opens few parts however many batches there were.
     """
-    prev = read(spark, path, latest(spark, path, before=batch_id))
-    rows = partial if prev is None else prev.unionByName(partial)
-    aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
-    write(rows.groupBy(*keys).agg(*aggs), path, batch_id)
-    return spark.read.parquet(f"{path}/v={batch_id}")
+    vs = [v for v in versions(spark, path) if before is None or v < before]
+    first = max([v for v in vs if is_whole(v)], default=0)
+    parts = [f"{path}/v={v}" for v in vs if v >= first]
+    return spark.read.parquet(*parts) if parts else None

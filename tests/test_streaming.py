@@ -91,3 +91,28 @@ def test_matrix_stream_equals_batch(spark, scratch, data_dir):
     want = M.multiply(M.operands(IO.read_matrix_entries(lines), problems))
     assert product.exceptAll(want).count() == 0 and want.exceptAll(product).count() == 0
     assert quarantine.count() == IO.quarantine(lines).count()
+
+
+def test_a_batch_adds_only_its_own_terms_to_the_product(spark, scratch, monkeypatch):
+    from taxolink.streaming import versioned as V
+
+    monkeypatch.setattr(V, "PARTS", 3)
+    problems = spark.createDataFrame([(1, None, None, None)], "problem_id long, m long, n long, p long")
+    # Made-up entries: 2 x 2 left cells, then the right ones; later values replace smaller ones or bring new cells.
+    batches = [
+        ["A,0,0,1", "A,0,1,2", "A,1,0,3", "A,1,1,0.1", "B,0,0,5", "B,1,0,0.7"],
+        ["B,0,7,1"],
+        ["A,1,1,0.3", "A,0,1,1"],
+        ["B,1,0,0.9", "A,5,1,-1"],
+    ]
+    want = [
+        {(0, 0): 1 * 5 + 2 * 0.7, (1, 0): 3 * 5 + 0.1 * 0.7},
+        {(0, 0): 1 * 5 + 2 * 0.7, (1, 0): 3 * 5 + 0.1 * 0.7, (0, 7): 1.0, (1, 7): 3.0},
+        {(0, 0): 1 * 5 + 2 * 0.7, (1, 0): 3 * 5 + 0.3 * 0.7, (0, 7): 1.0, (1, 7): 3.0},
+        {(0, 0): 1 * 5 + 2 * 0.9, (1, 0): 3 * 5 + 0.3 * 0.9, (0, 7): 1.0, (1, 7): 3.0, (5, 0): -0.9},
+    ]
+    for n, (lines, cells) in enumerate(zip(batches, want)):
+        S.update_product(spark, spark.createDataFrame([(1, x) for x in lines], "problem_id long, line string"), n, scratch, problems)
+        assert {(r["i"], r["j"]): r["v"] for r in S.stored_product(spark, scratch, problems).collect()} == cells
+    # The new column has one term per row; neither the old cells nor their terms are built again.
+    assert spark.read.parquet(f"{scratch}/sums/v=1").agg(F.sum("n_terms")).first()[0] == 2
