@@ -3,9 +3,10 @@
 A window is ``WINDOW`` consecutive words of a benchmark item; an item with fewer
 words is one window.  A document can hold a window only if it holds the
 window's rarest word, so that word alone (the window's prefix in order of
-rarity) joins items with documents.  A match fixes how far the item would be
-shifted within the document; bounds on position and length drop shifts where no
-window fits.  The surviving shifts are verified word by word.
+rarity) joins items with documents.  Neighbouring windows with the same rarest word
+are one stretch of the item.  Where its word matches, the stretch is laid beside the
+document's words and its windows are compared with them at once, so the texts are
+neither sorted nor sent between executors.
 
 Null text has no words.  Repeated rows of a document each get their own row.
 """
@@ -20,7 +21,7 @@ from taxolink.llm.common import ascii_lower, broadcast_up_to, split_words, store
 WINDOW = 13
 #: Words are runs of a-z, 0-9 and all characters beyond ASCII.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Largest number of prefix rows (about 100 bytes each) that is broadcast.
+#: Largest number of stretches (about 300 bytes each) or document ids that is broadcast.
 BROADCAST_ROWS = 200_000
 
 
@@ -28,8 +29,8 @@ def benchmark_words(text: Column) -> Column:
     return split_words(ascii_lower(text), NOT_WORD)
 
 
-def _prefixes(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Rarest word of every item window: word, item, at (its place in the item), first, last (starts of its windows)."""
+def _stretches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Windows of items by their rarest word: word, item_id, stretch (the windows' words), at (the word's place in it)."""
     placed = items.select("item", F.size("item_words").alias("length"), F.posexplode("item_words").alias("at", "word"))
     vocabulary = stored(placed.select("word").distinct(), "benchmark_words")
     counts = (
@@ -40,13 +41,15 @@ def _prefixes(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
     ranked = placed.join(counts, "word", "left").withColumn("rank", F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "at"))
     window = Window.partitionBy("item").orderBy("at").rowsBetween(0, WINDOW - 1)
-    return (
+    prefixes = (
         ranked.withColumn("rarest", F.min("rank").over(window))
         .filter((F.col("at") == 0) | (F.col("at") + WINDOW <= F.col("length")))
         .filter(F.col("rarest.n") > 0)
         .groupBy("item", F.col("rarest.word").alias("word"), F.col("rarest.at").alias("prefix_at"))
-        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.first("length").alias("length"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )
+    stretch = F.slice("item_words", F.col("first") + 1, F.col("last") - F.col("first") + WINDOW)
+    return prefixes.join(items, "item").select("word", "item_id", stretch.alias("stretch"), (F.col("prefix_at") - F.col("first")).alias("at"))
 
 
 def _covered(words: Column, item_words: Column, shift: Column) -> Column:
@@ -61,11 +64,8 @@ def _covered(words: Column, item_words: Column, shift: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(shift + i, shift + i + size - 1))))
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_words, n_hit, items (sorted ids of the items found).
-
-    ``n_hit`` counts the document's words inside any occurrence of a window.
-    """
+def _found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per text with benchmark words: doc_id, copy (a hash of the text), n_words, n_hit, items."""
     items = stored(
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), benchmark_words(F.col("text")).alias("item_words"))
         .filter(F.size("item_words") > 0)
@@ -73,34 +73,52 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("item", F.monotonically_increasing_id()),
         "benchmark_items",
     )
-    prefixes = stored(_prefixes(docs, items), "benchmark_prefixes")
-    words = docs.select("doc_id", benchmark_words(F.col("text")).alias("words"))
-    size = F.least(F.col("length"), F.lit(WINDOW))
-    shifts = (
-        words.select("doc_id", F.size("words").alias("n_words"), F.posexplode("words").alias("pos", "word"))
-        .join(broadcast_up_to(prefixes, BROADCAST_ROWS), "word")
-        .withColumn("shift", F.col("pos") - F.col("prefix_at"))
-        .filter((F.col("shift") + F.col("last") >= 0) & (F.col("shift") + F.col("first") + size <= F.col("n_words")))
-        .groupBy("doc_id", "item", "shift")
-        .agg(F.count("*").alias("matches"))
+    stretches = stored(_stretches(docs, items), "benchmark_stretches")
+    key = ["doc_id", "copy"]
+    words = docs.select("doc_id", F.xxhash64("text").alias("copy"), benchmark_words(F.col("text")).alias("words"))
+    # The outer form adds no filter that would split every text once more.
+    placed = words.select(*key, "words", F.posexplode_outer("words").alias("pos", "word"))
+    if stretches.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        met = placed.join(F.broadcast(stretches), "word")
+    else:
+        # Too many to send to every executor: words travel alone and meet their text again afterwards.
+        met = placed.drop("words").join(stretches, "word").join(words.distinct(), key)
+    shift, length = F.col("pos") - F.col("at"), F.size("stretch")
+    size = F.least(length, F.lit(WINDOW))
+    before, after = F.least(shift, F.lit(0)), F.greatest(shift, F.lit(0))
+    beside = (
+        met.filter((shift + length >= size) & (shift + size <= F.size("words")))
+        .select(*key, F.size("words").cast("long").alias("n_words"), "item_id", "stretch", before.alias("before"), after.alias("after"),
+                F.slice("words", after + 1, length + before).alias("facing"))
     )
-    candidates = (
-        shifts.join(broadcast_up_to(items, BROADCAST_ROWS), "item")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("candidates"))
-    )
-    found = F.transform(
-        "candidates", lambda c: F.struct(c["item_id"].alias("item_id"), _covered(F.col("words"), c["item_words"], c["shift"]).alias("at"))
+    at = F.transform(_covered(F.col("facing"), F.col("stretch"), F.col("before")), lambda i: i + F.col("after"))
+    return (
+        beside.select(*key, "n_words", "item_id", at.alias("at"))
+        .groupBy(*key, "n_words")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("at")))).cast("long").alias("n_hit"),
+            F.array_sort(F.collect_set(F.when(F.size("at") > 0, F.col("item_id")))).alias("items"),
+        )
+        # Filtered only here: as part of the join, this test would make Spark copy the whole text for each of its words.
+        .filter(F.col("n_hit") > 0)
     )
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_words, n_hit, items (sorted ids of the items found).
+
+    ``n_hit`` counts the document's words inside any occurrence of a window.
+    """
+    found = _found(docs, benchmark).drop("n_words")
+    n_words = F.size(benchmark_words(F.col("text"))).cast("long").alias("n_words")
     return (
-        words.join(candidates, "doc_id", "left")
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
-        .withColumn("found", F.filter("found", lambda f: F.size(f["at"]) > 0))
+        docs.select("doc_id", F.xxhash64("text").alias("copy"), n_words)
+        .join(found, ["doc_id", "copy"], "left")
         .select(
             "doc_id",
             "n_words",
-            F.size(F.array_distinct(F.flatten("found.at"))).cast("long").alias("n_hit"),
-            F.array_sort(F.array_distinct(F.col("found.item_id"))).alias("items"),
+            F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+            F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         )
     )
 
@@ -112,5 +130,5 @@ def is_contaminated() -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document holds too little benchmark text, columns unchanged."""
-    bad = contamination(docs, benchmark).filter(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    bad = stored(_found(docs, benchmark).filter(is_contaminated()).select("doc_id").distinct(), "contaminated")
+    return docs.join(broadcast_up_to(bad, BROADCAST_ROWS), "doc_id", "left_anti")

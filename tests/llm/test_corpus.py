@@ -165,6 +165,17 @@ def test_contamination_matches_window_search(spark, docs, texts):
         assert (got["n_words"], got["n_hit"], got["items"]) == (len(w), len(hit), sorted(ids))
 
 
+def test_dropping_contaminated_texts_sends_no_text_between_executors(docs, texts, spark, monkeypatch):
+    benchmark = spark.createDataFrame([(1, texts[2][:200]), (2, "one"), (3, texts[1])], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(docs, benchmark)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    found = by_id(decontaminate.contamination(docs, benchmark))
+    assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if not r["n_hit"] or 20 * r["n_hit"] < r["n_words"]}
+    # A benchmark too large to be sent to every executor gives the same rows.
+    monkeypatch.setattr(decontaminate, "BROADCAST_ROWS", 0)
+    assert by_id(decontaminate.contamination(docs, benchmark)) == found
+
+
 def test_repeated_passages_keep_the_first_copy(spark):
     passage = "This is the first long sentence of it. Here the second one follows at once. And a third one ends it. "
     rows = [(1, "Start here. " + passage + "End."), (2, passage + "Something of its own."), (3, "Nothing repeated here. At all."), (4, None), (5, "")]
